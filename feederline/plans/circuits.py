@@ -75,12 +75,14 @@ def circuits_from_segments_df(segments: DataFrame, now: _dt.datetime | None = No
     return _finish(df, now)
 
 
-def conform_feeders(feeders: DataFrame) -> DataFrame:
+def conform_feeders(feeders: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """Utility 2 rows conformed to the circuit schema, one per raw row.
 
-    ``ingestion_timestamp`` is kept so that the newest row can be chosen.
+    ``ingestion_timestamp`` is kept so that the newest row can be chosen;
+    ``extra`` carries further raw columns along, as ``{name: raw column}``.
     """
     rows = clean_key(feeders, "Master_CDF", "circuit_id")
+    carried = [F.col(src).alias(name) for name, src in (extra or {}).items()]
     return rows.select(
         "circuit_id",
         F.lit("2").alias("utility_id"),
@@ -93,6 +95,7 @@ def conform_feeders(feeders: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("num_segments"),
         "ingestion_date",
         "ingestion_timestamp",
+        *carried,
     )
 
 
