@@ -21,7 +21,7 @@ TECH_JSON_SQL = "'{' || concat_ws(',', " + ", ".join(_json_field(s, k) for s, k
 
 _FLAG = "CASE WHEN nameplate_rating_mw IS NOT NULL AND nameplate_rating_mw > 0 THEN 'VALID' ELSE 'INVALID' END"
 
-INSTALLED_ROWS_SQL = f"""
+INSTALLED_CONFORMED_SQL = f"""
 SELECT project_id, project_type, nameplate_rating_mw, circuit_id, interconnection_cost, cesir_estimate,
        system_upgrade_estimate, service_address, is_hybrid, technology_breakdown_json, data_source, utility_id,
        ingestion_date, CAST(now() AS TIMESTAMP) AS silver_transformation_timestamp, {_FLAG} AS data_quality_flag,
@@ -41,7 +41,10 @@ FROM (
          CAST(NULL AS VARCHAR), 'Utility 2', '2', ingestion_date, ingestion_timestamp
   FROM u2_installed_der
 )
-WHERE project_id IS NOT NULL AND trim(project_id, ' ') <> ''
+"""
+
+INSTALLED_ROWS_SQL = f"""
+SELECT * FROM ({INSTALLED_CONFORMED_SQL}) WHERE project_id IS NOT NULL AND trim(project_id, ' ') <> ''
 """
 
 _U1_DATE = (r"CASE WHEN regexp_full_match(InServiceDate, '\d{4}-\d{2}-\d{2}([ T].*)?') "
