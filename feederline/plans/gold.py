@@ -58,9 +58,15 @@ def attach_counts(parent: DataFrame, counts: list[DataFrame], keys=CIRCUIT_KEYS)
 def gold_circuit_df(current: DataFrame, installed: DataFrame, planned: DataFrame,
                     now: _dt.datetime | None = None) -> DataFrame:
     """Every current circuit with its installed and planned project counts."""
+    return gold_circuit_from_counts(current, count_children(installed, "installed_der_count"),
+                                    count_children(planned, "planned_der_count"), now)
+
+
+def gold_circuit_from_counts(current: DataFrame, installed_counts: DataFrame, planned_counts: DataFrame,
+                             now: _dt.datetime | None = None) -> DataFrame:
+    """Every current circuit with pre-aggregated project counts attached."""
     out = attach_counts(current.withColumnRenamed("data_source", "circuit_data_source"),
-                        [count_children(installed, "installed_der_count"),
-                         count_children(planned, "planned_der_count")])
+                        [installed_counts, planned_counts])
     return (out.withColumn("installed_der_count", F.col("installed_der_count").cast("int"))
                .withColumn("planned_der_count", F.col("planned_der_count").cast("int"))
                .withColumn("last_refreshed", audit_timestamp(now))

@@ -140,7 +140,22 @@ def read_feeds(spark: SparkSession, root: str, names=None) -> dict[str, DataFram
 
 def stream_feed(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Incremental read of a feed table: each new file is a new delivery."""
-    reader = spark.readStream.schema(FEEDS[name].schema)
+    return stream_parquet(spark, feed_path(root, name), FEEDS[name].schema, max_files_per_trigger)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Incremental read of Parquet files under ``path``; each run sees only new files.
+
+    ``path`` may be a folder (a landing zone or a partitioned table) or a
+    single file, which is matched by name inside its folder.
+    """
+    from feederline.sources.storage import is_dir
+
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_path(root, name))
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
