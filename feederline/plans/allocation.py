@@ -6,15 +6,16 @@ decision depends on all earlier ones on the same circuit, so a circuit's
 projects are necessarily visited in order by one task.  The plan keeps that
 pass cheap and bounded in memory:
 
-* the queue order is numbered by a JVM window (sorted, spilling to disk if
-  a circuit is very large);
-* the pass itself is a grouped ``applyInPandas`` over an iterator of Arrow
-  batches, carrying a single running total, so a circuit is streamed and
-  never materialized as one pandas frame.
+* a JVM window numbers each circuit's projects in queue order; its output
+  is hash-partitioned by circuit and sorted by (circuit, queue order),
+  spilling to disk if a circuit is very large;
+* ``mapInPandas`` then streams each partition in Arrow batches, in that
+  order, carrying one running total from row to row and across batches.
+  There is no per-circuit overhead and no circuit is ever materialized
+  whole.  The pass verifies that circuits arrive in ascending, contiguous
+  runs numbered 1, 2, 3, ... and fails instead of guessing otherwise.
 """
 
-from __future__ import annotations
-
 import sys
 from collections.abc import Iterator
 
@@ -35,25 +36,30 @@ ALLOCATION_SCHEMA = ("utility_id string, circuit_id string, project_id string, q
                      "admitted boolean, remaining_after double")
 
 
-def admit_in_order(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """First-fit admission over one circuit's projects, arriving in queue order."""
-    remaining = None
-    expected = 1
+def admit_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """First-fit admission over rows sorted by (utility, circuit, queue order)."""
+    key, remaining, expected = None, 0.0, 0
     for pdf in batches:
         if pdf.empty:
             continue
+        utilities = pdf["utility_id"].to_numpy(dtype=object)
+        circuits = pdf["circuit_id"].to_numpy(dtype=object)
         order = pdf["queue_order"].to_numpy()
-        if not np.array_equal(order, np.arange(expected, expected + len(order))):
-            raise RuntimeError(f"projects of circuit {key} did not arrive in queue order")
-        expected += len(order)
-        if remaining is None:
-            remaining = float(pdf["capacity"].iloc[0])
         ratings = pdf["nameplate_rating_mw"].to_numpy(dtype="float64")
-        admitted = np.zeros(len(ratings), dtype=bool)
-        after = np.empty(len(ratings), dtype="float64")
-        for j, rating in enumerate(ratings):
-            if rating <= remaining:
-                remaining -= rating
+        capacity = pdf["capacity"].to_numpy(dtype="float64")
+        admitted = np.zeros(len(pdf), dtype=bool)
+        after = np.empty(len(pdf), dtype="float64")
+        for j in range(len(pdf)):
+            row_key = (utilities[j], circuits[j])
+            if row_key != key:
+                if key is not None and row_key < key:
+                    raise RuntimeError(f"circuit {row_key} arrived after {key}; rows are not in queue order")
+                key, remaining, expected = row_key, float(capacity[j]), 1
+            if order[j] != expected:
+                raise RuntimeError(f"projects of circuit {key} did not arrive in queue order")
+            expected += 1
+            if ratings[j] <= remaining:
+                remaining -= ratings[j]
                 admitted[j] = True
             after[j] = remaining
         yield pd.DataFrame({"utility_id": pdf["utility_id"], "circuit_id": pdf["circuit_id"],
@@ -74,7 +80,7 @@ def queue_headroom_allocation_df(current: DataFrame, planned: DataFrame) -> Data
                                           F.col("project_id").asc())
     numbered = queued.withColumn("queue_order", F.row_number().over(w)).select(
         *keys, "project_id", "queue_order", "nameplate_rating_mw", "capacity")
-    return numbered.groupBy(*keys).applyInPandas(admit_in_order, ALLOCATION_SCHEMA)
+    return numbered.mapInPandas(admit_in_order, ALLOCATION_SCHEMA)
 
 
 def queue_headroom_allocation(spark: SparkSession, root: str) -> DataFrame:

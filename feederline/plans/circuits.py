@@ -110,19 +110,23 @@ def newest_feeder_rows(conformed: DataFrame, per_date: bool = False) -> DataFram
     return latest_per_key(conformed, keys, order)
 
 
-def circuits_from_feeders_df(feeders: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
-    """Utility 2 circuit rows: each circuit's newest row."""
-    return _finish(newest_feeder_rows(conform_feeders(feeders)), now)
+def circuits_from_feeders_df(feeders: DataFrame, now: _dt.datetime | None = None,
+                             per_date: bool = False) -> DataFrame:
+    """Utility 2 circuit rows: each circuit's newest row (or newest per delivery date)."""
+    return _finish(newest_feeder_rows(conform_feeders(feeders), per_date), now)
 
 
 def silver_circuits_df(segments: DataFrame, feeders: DataFrame, now: _dt.datetime | None = None,
-                       observation: Observation | None = None) -> DataFrame:
+                       observation: Observation | None = None, per_date: bool = False) -> DataFrame:
     """Both utilities' circuits, with rows failing an expectation dropped.
 
     Pass an ``Observation`` to receive the number of rows failing each
-    expectation once the result has been computed.
+    expectation once the result has been computed.  With ``per_date``,
+    utility 2 keeps each circuit's newest row of every delivery date, as a
+    refresh of each date on its own would.
     """
-    rows = union_sources(circuits_from_segments_df(segments, now), circuits_from_feeders_df(feeders, now))
+    rows = union_sources(circuits_from_segments_df(segments, now),
+                         circuits_from_feeders_df(feeders, now, per_date))
     return expect_or_drop(rows, CIRCUIT_EXPECTATIONS, observation)
 
 

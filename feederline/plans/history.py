@@ -173,7 +173,7 @@ def _project_days(layers: Layers, names=PROJECT_FEEDS) -> DataFrame:
         rows = _CONFORM[name](layers.feed(name)).filter(F.col("project_id").isNotNull())
         order = newest_first(rows, ["ingestion_timestamp"], ["project_id", "ingestion_date"])
         day = latest_per_key(rows, ["project_id", "ingestion_date"], order).withColumn("feed", F.lit(name))
-        keep = ["feed", "utility_id", "project_id", "ingestion_date", "nameplate_rating_mw"]
+        keep = ["feed", "utility_id", "project_id", "ingestion_date", "circuit_id", "nameplate_rating_mw"]
         if "project_status" in rows.columns:
             keep.append("project_status")
         day = day.select(*keep)
@@ -203,6 +203,23 @@ def rating_revisions(spark: SparkSession, root: str) -> DataFrame:
     return out.filter(F.col("previous_date").isNotNull() & ~F.col("previous_mw").eqNullSafe(F.col("rating_mw")))
 
 
+def project_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered version of each project, per feed, with the period it was current.
+
+    A version is the project's newest row of a delivery date (rows with a
+    NULL id are left out).  valid_to is the next version's date, NULL for
+    the latest; consecutive identical versions stay separate rows.
+    """
+    days = _project_days(Layers(spark, root))
+    w = Window.partitionBy("feed", "project_id").orderBy("ingestion_date")
+    out = days.select("feed", "project_id", F.col("ingestion_date").alias("valid_from"),
+                      F.lead("ingestion_date").over(w).alias("valid_to"), "circuit_id", "nameplate_rating_mw",
+                      "project_status")
+    return out.withColumn("is_current", F.col("valid_to").isNull()).select(
+        "feed", "project_id", "valid_from", "valid_to", "is_current", "circuit_id", "nameplate_rating_mw",
+        "project_status")
+
+
 def project_graduation(spark: SparkSession, root: str) -> DataFrame:
     """Projects delivered both as planned and as installed, with days between first sightings.
 

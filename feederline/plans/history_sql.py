@@ -100,16 +100,16 @@ _INSTALLED_ORDER = """ingestion_timestamp DESC NULLS LAST, project_type DESC NUL
     is_hybrid DESC NULLS LAST, technology_breakdown_json DESC NULLS LAST, data_source DESC NULLS LAST"""
 
 _PLANNED_DAYS = f"""
-SELECT 'u' || utility_id || '_planned_der' AS feed, utility_id, project_id, ingestion_date, nameplate_rating_mw,
-       project_status FROM (
+SELECT 'u' || utility_id || '_planned_der' AS feed, utility_id, project_id, ingestion_date, circuit_id,
+       nameplate_rating_mw, project_status FROM (
   SELECT *, row_number() OVER (PARTITION BY utility_id, project_id, ingestion_date ORDER BY {_PLANNED_ORDER}) AS rn
   FROM ({PLANNED_ROWS_SQL}) WHERE project_id IS NOT NULL
 ) WHERE rn = 1
 """
 
 _INSTALLED_DAYS = f"""
-SELECT 'u' || utility_id || '_installed_der' AS feed, utility_id, project_id, ingestion_date, nameplate_rating_mw,
-       CAST(NULL AS VARCHAR) AS project_status FROM (
+SELECT 'u' || utility_id || '_installed_der' AS feed, utility_id, project_id, ingestion_date, circuit_id,
+       nameplate_rating_mw, CAST(NULL AS VARCHAR) AS project_status FROM (
   SELECT *, row_number() OVER (PARTITION BY utility_id, project_id, ingestion_date ORDER BY {_INSTALLED_ORDER}) AS rn
   FROM ({INSTALLED_CONFORMED_SQL}) WHERE project_id IS NOT NULL
 ) WHERE rn = 1
@@ -134,6 +134,15 @@ SELECT feed, project_id, ingestion_date, previous_date, previous_mw, rating_mw F
   AND NOT (previous_mw IS NOT DISTINCT FROM rating_mw OR (isnan(previous_mw) AND isnan(rating_mw)))
 """
 
+PROJECT_CHANGE_HISTORY_SQL = f"""
+SELECT feed, project_id, valid_from, valid_to, valid_to IS NULL AS is_current, circuit_id, nameplate_rating_mw,
+       project_status FROM (
+  SELECT feed, project_id, ingestion_date AS valid_from, circuit_id, nameplate_rating_mw, project_status,
+         lead(ingestion_date) OVER (PARTITION BY feed, project_id ORDER BY ingestion_date) AS valid_to
+  FROM ({_PLANNED_DAYS} UNION ALL {_INSTALLED_DAYS})
+)
+"""
+
 PROJECT_GRADUATION_SQL = """
 WITH p AS (SELECT '1' AS utility_id, ProjectID AS project_id, ingestion_date FROM u1_planned_der
            UNION ALL SELECT '2', INTERCONNECTION_QUEUE_REQUEST_ID, ingestion_date FROM u2_planned_der),

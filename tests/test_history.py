@@ -21,6 +21,7 @@ CASES = [
     (history.status_transitions, S.STATUS_TRANSITIONS_SQL),
     (history.rating_revisions, S.RATING_REVISIONS_SQL),
     (history.project_graduation, S.PROJECT_GRADUATION_SQL),
+    (history.project_change_history, S.PROJECT_CHANGE_HISTORY_SQL),
     (history.vanished_projects, S.VANISHED_PROJECTS_SQL),
     (history.projects_as_of, S.PROJECTS_AS_OF_SQL),
     (monitoring.feed_null_profile, S.FEED_NULL_PROFILE_SQL),

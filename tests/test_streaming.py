@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feederline.operators.dedup import descending
 from feederline.operators.upsert import KeyedSnapshotTable
 from feederline.plans import analytics_sql, gold_sql, projects_sql
+from feederline.plans.gold import GOLD_CIRCUIT_COLUMNS
 from feederline.plans.projects import INSTALLED_COLUMNS, silver_installed
 from feederline.sources.feeds import FEEDS, feed_path
 from feederline.streaming import projects as P
@@ -142,5 +143,7 @@ def test_refresh_rerun_changes_nothing(spark, small_root):
     landing = {name: feed_path(small_root, name) for name in FEEDS}
     gold = R.run_refresh(spark, landing, layout)
     before = gold.versions()
+    # One catch-up run over every delivery publishes what one run per date would.
+    assert_matches_sql(gold.read().select(*GOLD_CIRCUIT_COLUMNS), small_root, MONTHLY_REFRESH_SQL)
     R.run_refresh(spark, landing, layout)
     assert gold.versions() == before
