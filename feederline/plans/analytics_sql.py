@@ -5,13 +5,7 @@ approximate monitoring jobs have no entry here; their tests check the error
 bounds against exact counts instead.
 """
 
-from feederline.plans.circuits_sql import (
-    CIRCUITS_FROM_SEGMENTS_SQL,
-    CURRENT_CIRCUITS_SQL,
-    SILVER_CIRCUITS_SQL,
-    U2_RANKED_SQL,
-    refresh_date_sql,
-)
+from feederline.plans.circuits_sql import CURRENT_CIRCUITS_SQL, SILVER_CIRCUITS_SQL, refresh_date_sql
 from feederline.plans.gold_sql import GOLD_CIRCUIT_DER_SQL, GOLD_CIRCUIT_SQL
 from feederline.plans.projects_sql import (
     _TECH,

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feederline.functions.columns import is_valid_number, non_blank
+from feederline.functions.columns import is_valid_number, non_blank, positive_rating
 from feederline.operators.dedup import latest_per_key, newest_first
 from feederline.plans.circuits import (
     circuits_from_segments_df,
@@ -220,6 +220,43 @@ def project_change_history(spark: SparkSession, root: str) -> DataFrame:
         "project_status")
 
 
+def der_penetration_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Installed DER capacity over maximum hosting capacity for every circuit delivery.
+
+    The installed capacity of a circuit at date d sums the positive ratings
+    of the installed project versions current at d (from the project's
+    delivery on or before d until its next delivery) whose circuit id
+    equals the circuit's exactly.  Instead of pairing every version with
+    every delivery date of its circuit, each version adds its rating at its
+    start and removes it at its end; the changes are pre-aggregated per
+    (circuit, date) and a running sum per circuit - over at most two rows
+    per delivery date - gives the capacity at each date.
+    """
+    layers = Layers(spark, root)
+    days = _project_days(layers, ["u1_installed_der", "u2_installed_der"]).filter(non_blank("project_id"))
+    w = Window.partitionBy("utility_id", "project_id").orderBy("ingestion_date")
+    versions = days.select("utility_id", "circuit_id", F.col("ingestion_date").alias("valid_from"),
+                           F.lead("ingestion_date").over(w).alias("valid_to"),
+                           F.when(positive_rating("nameplate_rating_mw"), F.col("nameplate_rating_mw"))
+                           .otherwise(F.lit(0.0)).alias("mw")).filter(non_blank("circuit_id"))
+    starts = versions.select("utility_id", "circuit_id", F.col("valid_from").alias("ingestion_date"), "mw")
+    ends = versions.filter(F.col("valid_to").isNotNull()).select(
+        "utility_id", "circuit_id", F.col("valid_to").alias("ingestion_date"), (-F.col("mw")).alias("mw"))
+    changes = starts.unionByName(ends).groupBy("utility_id", "circuit_id", "ingestion_date").agg(
+        F.sum("mw").alias("delta"))
+    deliveries = circuit_deliveries(layers).select("utility_id", "circuit_id", "ingestion_date",
+                                                   "max_hosting_capacity_mw", F.lit(True).alias("_delivery"))
+    both = (deliveries.join(changes, ["utility_id", "circuit_id", "ingestion_date"], "full")
+            .withColumn("delta", F.coalesce("delta", F.lit(0.0))))
+    running = Window.partitionBy("utility_id", "circuit_id").orderBy("ingestion_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    out = (both.withColumn("installed_mw", F.round(F.sum("delta").over(running), 9))
+           .filter(F.col("_delivery").isNotNull()))
+    cap = F.col("max_hosting_capacity_mw")
+    return out.select("utility_id", "circuit_id", "ingestion_date", "max_hosting_capacity_mw", "installed_mw",
+                      F.when(is_valid_number(cap) & (cap > 0), F.col("installed_mw") / cap).alias("penetration"))
+
+
 def project_graduation(spark: SparkSession, root: str) -> DataFrame:
     """Projects delivered both as planned and as installed, with days between first sightings.
 

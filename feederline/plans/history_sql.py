@@ -143,6 +143,25 @@ SELECT feed, project_id, valid_from, valid_to, valid_to IS NULL AS is_current, c
 )
 """
 
+DER_PENETRATION_TREND_SQL = f"""
+WITH v AS (
+  SELECT utility_id, project_id, circuit_id, ingestion_date AS valid_from,
+         lead(ingestion_date) OVER (PARTITION BY utility_id, project_id ORDER BY ingestion_date) AS valid_to,
+         CASE WHEN nameplate_rating_mw IS NOT NULL AND NOT isnan(nameplate_rating_mw) AND nameplate_rating_mw > 0
+              THEN nameplate_rating_mw ELSE 0.0 END AS mw
+  FROM ({_INSTALLED_DAYS}) WHERE trim(project_id, ' ') <> ''
+), d AS (SELECT utility_id, circuit_id, ingestion_date, max_hosting_capacity_mw FROM ({CIRCUIT_DELIVERIES_SQL}))
+SELECT utility_id, circuit_id, ingestion_date, max_hosting_capacity_mw, installed_mw,
+       CASE WHEN max_hosting_capacity_mw IS NOT NULL AND NOT isnan(max_hosting_capacity_mw)
+                 AND max_hosting_capacity_mw > 0 THEN installed_mw / max_hosting_capacity_mw END AS penetration
+FROM (
+  SELECT d.*, COALESCE((SELECT sum(mw) FROM v WHERE v.utility_id = d.utility_id AND v.circuit_id = d.circuit_id
+                        AND v.valid_from <= d.ingestion_date
+                        AND (v.valid_to IS NULL OR v.valid_to > d.ingestion_date)), 0.0) AS installed_mw
+  FROM d
+)
+"""
+
 PROJECT_GRADUATION_SQL = """
 WITH p AS (SELECT '1' AS utility_id, ProjectID AS project_id, ingestion_date FROM u1_planned_der
            UNION ALL SELECT '2', INTERCONNECTION_QUEUE_REQUEST_ID, ingestion_date FROM u2_planned_der),

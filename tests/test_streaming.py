@@ -7,8 +7,6 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from feederline.operators.dedup import descending
 from feederline.operators.upsert import KeyedSnapshotTable
@@ -21,7 +19,7 @@ from feederline.streaming import refresh as R
 from feederline.streaming.ingest import bronze_summary, ingest_all, ingest_feeds
 from feederline.streaming.layout import StoreLayout
 from feederline.streaming.refresh_sql import INGEST_FEEDS_SQL, MONTHLY_REFRESH_SQL
-from tests.conftest import assert_matches_sql, assert_same_rows, duckdb_rows
+from tests.conftest import assert_matches_sql, assert_same_rows
 
 
 def fresh_layout():
