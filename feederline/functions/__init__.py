@@ -5,6 +5,7 @@ from feederline.functions.columns import (
     audit_timestamp,
     blank_text,
     cast_count,
+    cast_date,
     days_from,
     der_category,
     is_valid_number,
@@ -27,6 +28,7 @@ __all__ = [
     "audit_timestamp",
     "blank_text",
     "cast_count",
+    "cast_date",
     "days_from",
     "der_category",
     "is_valid_number",

@@ -147,6 +147,11 @@ def parse_iso_date_prefix(c: Column | str) -> Column:
     return F.when(shaped, F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
+def cast_date(c: Column | str) -> Column:
+    """Timestamp or ISO text to date; anything else gives NULL."""
+    return _col(c).try_cast("date")
+
+
 def days_from(c: Column | str, as_of: _dt.date | str) -> Column:
     """Signed whole days from ``as_of`` to the date column."""
     return F.datediff(_col(c), F.lit(as_of).cast("date"))

@@ -36,6 +36,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def materialize(df, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Store a batch result at ``path``, replacing what was there."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and stored tables.
 
