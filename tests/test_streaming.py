@@ -145,3 +145,25 @@ def test_refresh_rerun_changes_nothing(spark, small_root):
     assert_matches_sql(gold.read().select(*GOLD_CIRCUIT_COLUMNS), small_root, MONTHLY_REFRESH_SQL)
     R.run_refresh(spark, landing, layout)
     assert gold.versions() == before
+
+
+def test_stored_circuit_tables_match_sql(spark, odd_root):
+    from feederline.plans import circuits_sql
+    from feederline.streaming import publish
+
+    assert_matches_sql(publish.silver_circuits_stored(spark, odd_root), odd_root, circuits_sql.SILVER_CIRCUITS_SQL)
+    assert_matches_sql(publish.current_circuits_stored(spark, odd_root), odd_root, circuits_sql.CURRENT_CIRCUITS_SQL)
+    assert_matches_sql(publish.gold_circuit_stored(spark, odd_root), odd_root, gold_sql.GOLD_CIRCUIT_SQL)
+
+
+def test_publish_records_drop_counts_and_is_idempotent(spark, small_root):
+    from feederline.plans import circuits_sql
+    from feederline.streaming import publish
+
+    layout = fresh_layout()
+    current, gold = publish.publish_circuits(spark, small_root, layout)
+    before = (current.versions(), gold.versions())
+    publish.publish_circuits(spark, small_root, layout)
+    assert (current.versions(), gold.versions()) == before
+    drops = spark.read.parquet(f"{layout.silver('circuits_drop_counts')}/v={1:012d}")
+    assert_matches_sql(drops.select("rule", "failed", "checked"), small_root, circuits_sql.CIRCUIT_DROP_COUNTS_SQL)
