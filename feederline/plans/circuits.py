@@ -36,12 +36,12 @@ CIRCUIT_EXPECTATIONS = {
 }
 
 
-def _finish(df: DataFrame, now: _dt.datetime | None) -> DataFrame:
+def _finish(df: DataFrame, now: _dt.datetime | None, extra: tuple[str, ...] = ()) -> DataFrame:
     df = (df.withColumn("silver_transformation_timestamp", audit_timestamp(now))
             .withColumn("data_quality_flag",
                         flag_quality(F.col("circuit_id").isNotNull()
                                      & F.col("max_hosting_capacity_mw").isNotNull())))
-    return df.select(*CIRCUIT_COLUMNS)
+    return df.select(*CIRCUIT_COLUMNS, *extra)
 
 
 def segment_circuit_ids(segments: DataFrame) -> DataFrame:
@@ -64,15 +64,18 @@ def rollup_segments(segments: DataFrame) -> DataFrame:
                      F.min("NYHCPV_csv_FMINHC").alias("min_hosting_capacity_mw"),
                      utc_date(F.max("NYHCPV_csv_FHCADATE")).alias("hca_refresh_date"),
                      F.sum("Shape_Length").alias("shape_length"),
-                     F.count_distinct("NYHCPV_csv_NSECTION").alias("num_segments")))
+                     F.count_distinct("NYHCPV_csv_NSECTION").alias("num_segments"),
+                     F.max("ingestion_timestamp").alias("load_timestamp"),
+                     F.count(F.lit(1)).alias("source_rows")))
 
 
-def circuits_from_segments_df(segments: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
+def circuits_from_segments_df(segments: DataFrame, now: _dt.datetime | None = None,
+                              extra: tuple[str, ...] = ()) -> DataFrame:
     """Utility 1 circuit rows: one per feeder and delivery date."""
     df = (rollup_segments(segments)
           .withColumn("utility_id", F.lit("1"))
           .withColumn("data_source", F.lit("Utility 1")))
-    return _finish(df, now)
+    return _finish(df, now, extra)
 
 
 def conform_feeders(feeders: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
@@ -116,6 +119,24 @@ def circuits_from_feeders_df(feeders: DataFrame, now: _dt.datetime | None = None
     return _finish(newest_feeder_rows(conform_feeders(feeders), per_date), now)
 
 
+def circuit_candidates(segments: DataFrame, feeders: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
+    """One flagged circuit row per (circuit, utility, delivery date), failures kept.
+
+    ``load_timestamp`` is the latest load stamp behind the row (utility 1:
+    of the date's segments; utility 2: of the date's newest row) and
+    ``source_rows`` the number of utility 1 segment rows behind it.  A
+    recomputation of a (circuit, date) always sees at least the rows of an
+    earlier one, so ordering by both makes the latest recomputation win a
+    merge, whatever order the deliveries arrived in.
+    """
+    extra = ("load_timestamp", "source_rows")
+    u1 = circuits_from_segments_df(segments, now, extra=extra)
+    u2 = _finish(newest_feeder_rows(conform_feeders(feeders), per_date=True)
+                 .withColumnRenamed("ingestion_timestamp", "load_timestamp")
+                 .withColumn("source_rows", F.lit(1).cast("bigint")), now, extra=extra)
+    return union_sources(u1, u2)
+
+
 def silver_circuits_df(segments: DataFrame, feeders: DataFrame, now: _dt.datetime | None = None,
                        observation: Observation | None = None, per_date: bool = False) -> DataFrame:
     """Both utilities' circuits, with rows failing an expectation dropped.

@@ -26,10 +26,13 @@ from feederline.streaming.layout import StoreLayout
 from feederline.streaming.refresh import current_circuit_store, gold_circuit_store
 
 
+PUBLISHED_CURRENT, PUBLISHED_GOLD = "circuits_current_one_shot", "circuit_one_shot"
+
+
 def publish_silver_circuits(spark: SparkSession, root: str, layout: StoreLayout, version: int = 1,
                             now: _dt.datetime | None = None) -> str:
     """Store silver circuits of all deliveries as ``version``; returns its path."""
-    path = f"{layout.silver('circuits')}/v={version:012d}"
+    path = f"{layout.silver('circuits_one_shot')}/v={version:012d}"
     if not exists(spark, f"{path}/_SUCCESS"):
         observed = Observation(f"silver_circuits_{version}")
         silver = silver_circuits_df(read_feed(spark, root, "u1_circuit_segments"),
@@ -38,7 +41,7 @@ def publish_silver_circuits(spark: SparkSession, root: str, layout: StoreLayout,
         metrics = observed.get
         drops = [(rule, int(metrics[rule]), int(metrics["checked"])) for rule in CIRCUIT_EXPECTATIONS]
         materialize(spark.createDataFrame(drops, "rule string, failed long, checked long"),
-                    f"{layout.silver('circuits_drop_counts')}/v={version:012d}")
+                    f"{layout.silver('circuits_one_shot_drop_counts')}/v={version:012d}")
     return path
 
 
@@ -46,7 +49,7 @@ def publish_circuits(spark: SparkSession, root: str, layout: StoreLayout, versio
                      now: _dt.datetime | None = None):
     """Silver, current and published circuits of all deliveries; returns the two stores."""
     silver = spark.read.parquet(publish_silver_circuits(spark, root, layout, version, now)).select(*CIRCUIT_COLUMNS)
-    current = current_circuit_store(spark, layout)
+    current = current_circuit_store(spark, layout, PUBLISHED_CURRENT)
     current.upsert(silver, version)
     current.upsert(silver, version + 1)
     installed = silver_installed_df(read_feed(spark, root, "u1_installed_der"), read_feed(spark, root, "u2_installed_der"))
@@ -56,7 +59,7 @@ def publish_circuits(spark: SparkSession, root: str, layout: StoreLayout, versio
         if not exists(spark, f"{counts_path}/{kind}/_SUCCESS"):
             materialize(count_children(df, kind), f"{counts_path}/{kind}")
     counts = [spark.read.parquet(f"{counts_path}/{k}") for k in ("installed_der_count", "planned_der_count")]
-    gold = gold_circuit_store(spark, layout)
+    gold = gold_circuit_store(spark, layout, PUBLISHED_GOLD)
     if version not in gold.versions():
         gold.upsert(gold_circuit_from_counts(current.read(), *counts, now), version)
     return current, gold
@@ -71,9 +74,8 @@ def silver_circuits_stored(spark: SparkSession, root: str) -> DataFrame:
 def current_circuits_stored(spark: SparkSession, root: str) -> DataFrame:
     """Current circuits kept in a keyed store (the upsert is applied twice; the replay is a no-op)."""
     layout = StoreLayout(new_run_folder(spark, "current-circuits"))
-    publish_silver_circuits(spark, root, layout)
-    silver = spark.read.parquet(f"{layout.silver('circuits')}/v={1:012d}").select(*CIRCUIT_COLUMNS)
-    store = current_circuit_store(spark, layout)
+    silver = spark.read.parquet(publish_silver_circuits(spark, root, layout)).select(*CIRCUIT_COLUMNS)
+    store = current_circuit_store(spark, layout, PUBLISHED_CURRENT)
     store.upsert(silver, 1)
     store.upsert(silver, 2)
     return store.read().select(*CIRCUIT_COLUMNS)

@@ -136,6 +136,15 @@ def test_monthly_refresh_matches_sql(spark, small_root):
     assert_matches_sql(R.monthly_refresh(spark, small_root), small_root, MONTHLY_REFRESH_SQL)
 
 
+def test_refresh_in_any_arrival_order_equals_dated_refresh(spark, small_root):
+    landing, files = split_deliveries(small_root, list(FEEDS), seed=11)
+    layout = fresh_layout()
+    for upto in (4, 15, 10_000):
+        land(files, landing, upto)
+        gold = R.run_refresh(spark, landing, layout)
+    assert_matches_sql(gold.read().select(*GOLD_CIRCUIT_COLUMNS), small_root, MONTHLY_REFRESH_SQL)
+
+
 def test_refresh_rerun_changes_nothing(spark, small_root):
     layout = fresh_layout()
     landing = {name: feed_path(small_root, name) for name in FEEDS}
@@ -165,5 +174,40 @@ def test_publish_records_drop_counts_and_is_idempotent(spark, small_root):
     before = (current.versions(), gold.versions())
     publish.publish_circuits(spark, small_root, layout)
     assert (current.versions(), gold.versions()) == before
-    drops = spark.read.parquet(f"{layout.silver('circuits_drop_counts')}/v={1:012d}")
+    drops = spark.read.parquet(f"{layout.silver('circuits_one_shot_drop_counts')}/v={1:012d}")
     assert_matches_sql(drops.select("rule", "failed", "checked"), small_root, circuits_sql.CIRCUIT_DROP_COUNTS_SQL)
+
+
+def test_late_null_reload_falls_back_to_previous_version(spark):
+    """A same-day reload with no capacity, arriving after that day was merged, removes that
+    day's version: the circuit falls back to its previous delivery (values made up for the test)."""
+    import datetime as dt
+
+    base = tempfile.mkdtemp(prefix="feederline-late-")
+    layout = StoreLayout(f"{base}/store")
+    d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 2, 1)
+
+    def deliver(name, rows, file):
+        schema = FEEDS[name].schema
+        df = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+        df.coalesce(1).write.mode("overwrite").parquet(f"{base}/staging/{name}/{file}")
+        src = [f for f in os.listdir(f"{base}/staging/{name}/{file}") if f.endswith(".parquet")][0]
+        os.makedirs(f"{base}/landing/{name}", exist_ok=True)
+        os.link(f"{base}/staging/{name}/{file}/{src}", f"{base}/landing/{name}/{file}.parquet")
+
+    def stamp(day, hour):
+        return dict(ingestion_date=day, ingestion_timestamp=dt.datetime(day.year, day.month, day.day, hour))
+
+    landing = {n: f"{base}/landing/{n}" for n in ("u1_circuit_segments", "u2_circuits")}
+    deliver("u1_circuit_segments", [dict(NYHCPV_csv_NFEEDER="F1", NYHCPV_csv_FMAXHC=1.0, **stamp(d1, 8))], "s1")
+    deliver("u2_circuits", [dict(Master_CDF="C9", feeder_max_hc=5.0, **stamp(d1, 8)),
+                            dict(Master_CDF="C9", feeder_max_hc=7.0, **stamp(d2, 8))], "c1")
+    ingest_all(spark, landing, layout)
+    store = R.refresh_circuits_incremental(spark, layout)
+    assert {r.circuit_id: r.max_hosting_capacity_mw for r in store.read().collect()} == {"F1": 1.0, "C9": 7.0}
+
+    deliver("u2_circuits", [dict(Master_CDF="C9", feeder_max_hc=None, **stamp(d2, 12))], "c2")
+    ingest_all(spark, landing, layout)
+    store = R.refresh_circuits_incremental(spark, layout)
+    got = {r.circuit_id: (r.max_hosting_capacity_mw, r.ingestion_date) for r in store.read().collect()}
+    assert got == {"F1": (1.0, d1), "C9": (5.0, d1)}
