@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feederline.functions.columns import is_valid_number, non_blank, positive_rating
+from feederline.functions.columns import is_valid_number, non_blank, positive_rating, utc_date
 from feederline.operators.dedup import latest_per_key, newest_first
 from feederline.plans.circuits import (
     circuits_from_segments_df,
@@ -174,8 +174,7 @@ def _project_days(layers: Layers, names=PROJECT_FEEDS) -> DataFrame:
         order = newest_first(rows, ["ingestion_timestamp"], ["project_id", "ingestion_date"])
         day = latest_per_key(rows, ["project_id", "ingestion_date"], order).withColumn("feed", F.lit(name))
         keep = ["feed", "utility_id", "project_id", "ingestion_date", "circuit_id", "nameplate_rating_mw"]
-        if "project_status" in rows.columns:
-            keep.append("project_status")
+        keep += [c for c in ("project_status", "queue_position") if c in rows.columns]
         day = day.select(*keep)
         out = day if out is None else out.unionByName(day, allowMissingColumns=True)
     return out
@@ -257,6 +256,32 @@ def der_penetration_trend(spark: SparkSession, root: str) -> DataFrame:
                       F.when(is_valid_number(cap) & (cap > 0), F.col("installed_mw") / cap).alias("penetration"))
 
 
+# Statuses of a utility 2 queue entry that is no longer waiting.
+CLOSED_QUEUE_STATUSES = ("IN_SERVICE", "WITHDRAWN")
+
+
+def interconnection_queue_aging(spark: SparkSession, root: str,
+                                closed: tuple[str, ...] = CLOSED_QUEUE_STATUSES) -> DataFrame:
+    """Age of every utility 2 queue entry at each delivery, and whether it is still open.
+
+    Per queue request and delivery date, the entry's newest row that date
+    gives its status and queue position; age_days counts from the UTC date
+    of the queue position to the delivery date (NULL when the position is
+    unknown); an entry is open unless its status, trimmed and upper-cased,
+    is one of ``closed``.  previous_status is the status at the entry's
+    previous delivery, so stalled entries (same open status for many
+    deliveries) stand out.
+    """
+    days = _project_days(Layers(spark, root), ["u2_planned_der"])
+    w = Window.partitionBy("project_id").orderBy("ingestion_date")
+    is_open = ~F.coalesce(F.upper(F.trim("project_status")).isin(*closed), F.lit(False))
+    return days.select(
+        "project_id", "ingestion_date", "project_status",
+        F.lag("project_status").over(w).alias("previous_status"), "queue_position",
+        F.datediff("ingestion_date", utc_date("queue_position")).cast("int").alias("age_days"),
+        is_open.alias("open"))
+
+
 def project_graduation(spark: SparkSession, root: str) -> DataFrame:
     """Projects delivered both as planned and as installed, with days between first sightings.
 

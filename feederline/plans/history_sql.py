@@ -162,6 +162,18 @@ FROM (
 )
 """
 
+INTERCONNECTION_QUEUE_AGING_SQL = f"""
+SELECT project_id, ingestion_date, project_status,
+       lag(project_status) OVER (PARTITION BY project_id ORDER BY ingestion_date) AS previous_status,
+       queue_position,
+       CAST(date_diff('day', CAST(queue_position AS DATE), ingestion_date) AS INTEGER) AS age_days,
+       NOT COALESCE(upper(trim(project_status, ' ')) IN ('IN_SERVICE', 'WITHDRAWN'), false) AS open
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY utility_id, project_id, ingestion_date ORDER BY {_PLANNED_ORDER}) AS rn
+  FROM ({PLANNED_ROWS_SQL}) WHERE project_id IS NOT NULL AND utility_id = '2'
+) WHERE rn = 1
+"""
+
 PROJECT_GRADUATION_SQL = """
 WITH p AS (SELECT '1' AS utility_id, ProjectID AS project_id, ingestion_date FROM u1_planned_der
            UNION ALL SELECT '2', INTERCONNECTION_QUEUE_REQUEST_ID, ingestion_date FROM u2_planned_der),
