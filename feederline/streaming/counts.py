@@ -48,10 +48,9 @@ def read_counts(spark: SparkSession, layout: StoreLayout) -> DataFrame:
     """The newest stored counts of every kind."""
     parts = []
     for kind in KINDS:
-        versions = silver_store(spark, layout, kind).versions()
-        done = [v for v in versions if exists(spark, f"{counts_path(layout, kind, v)}/_SUCCESS")]
-        if done:
-            parts.append(spark.read.parquet(counts_path(layout, kind, done[-1])))
+        latest = silver_store(spark, layout, kind).latest_version()
+        if latest is not None and exists(spark, f"{counts_path(layout, kind, latest)}/_SUCCESS"):
+            parts.append(spark.read.parquet(counts_path(layout, kind, latest)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -60,7 +60,7 @@ def publish_circuits(spark: SparkSession, root: str, layout: StoreLayout, versio
             materialize(count_children(df, kind), f"{counts_path}/{kind}")
     counts = [spark.read.parquet(f"{counts_path}/{k}") for k in ("installed_der_count", "planned_der_count")]
     gold = gold_circuit_store(spark, layout, PUBLISHED_GOLD)
-    if version not in gold.versions():
+    if not gold.has_version(version):
         gold.upsert(gold_circuit_from_counts(current.read(), *counts, now), version)
     return current, gold
 
