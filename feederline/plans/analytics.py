@@ -162,6 +162,30 @@ def hosting_headroom(spark: SparkSession, root: str) -> DataFrame:
                .withColumn("oversubscribed", F.col("headroom_mw") < 0))
 
 
+def circuit_hosting_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Hosting capacity left on each current circuit as planned projects come into service, by month.
+
+    Planned projects with a positive rating and a known in-service date
+    are summed per (circuit, month); a running sum per circuit - over at
+    most one row per month - gives the planned capacity in service by the
+    end of each month, and the remaining headroom against the circuit's
+    maximum hosting capacity (NULL when that capacity is unknown or NaN).
+    """
+    layers = Layers(spark, root)
+    monthly = (layers.planned.filter(non_blank("circuit_id") & positive_rating("nameplate_rating_mw")
+                                     & F.col("planned_installation_date").isNotNull())
+               .groupBy(*KEYS, F.trunc("planned_installation_date", "month").alias("service_month"))
+               .agg(F.sum("nameplate_rating_mw").alias("planned_mw"), F.count(F.lit(1)).alias("projects")))
+    running = Window.partitionBy(*KEYS).orderBy("service_month").rowsBetween(Window.unboundedPreceding,
+                                                                              Window.currentRow)
+    circuits = layers.current_circuits.select(*KEYS, "max_hosting_capacity_mw")
+    out = monthly.join(circuits, KEYS).withColumn("cumulative_planned_mw", F.sum("planned_mw").over(running))
+    remaining = F.when(is_valid_number("max_hosting_capacity_mw"),
+                       F.col("max_hosting_capacity_mw") - F.col("cumulative_planned_mw"))
+    return out.select(*KEYS, "service_month", "projects", "planned_mw", "cumulative_planned_mw",
+                      "max_hosting_capacity_mw", remaining.alias("remaining_mw"))
+
+
 def technology_mix(spark: SparkSession, root: str) -> DataFrame:
     """Capacity and share per circuit, status and technology.
 

@@ -108,6 +108,25 @@ SELECT c.utility_id, c.circuit_id, c.max_hosting_capacity_mw, COALESCE(p.mw, 0.0
 FROM ({CURRENT_CIRCUITS_SQL}) c LEFT JOIN p USING (utility_id, circuit_id)
 """
 
+CIRCUIT_HOSTING_FORECAST_SQL = f"""
+WITH m AS (
+  SELECT utility_id, circuit_id, CAST(date_trunc('month', planned_installation_date) AS DATE) AS service_month,
+         CAST(count(*) AS BIGINT) AS projects, sum(nameplate_rating_mw) AS planned_mw
+  FROM ({SILVER_PLANNED_DER_SQL})
+  WHERE {_non_blank('circuit_id')} AND {_positive('nameplate_rating_mw')} AND planned_installation_date IS NOT NULL
+  GROUP BY ALL
+), j AS (
+  SELECT m.*, c.max_hosting_capacity_mw,
+         sum(m.planned_mw) OVER (PARTITION BY m.utility_id, m.circuit_id ORDER BY m.service_month
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_planned_mw
+  FROM m JOIN ({CURRENT_CIRCUITS_SQL}) c USING (utility_id, circuit_id)
+)
+SELECT utility_id, circuit_id, service_month, projects, planned_mw, cumulative_planned_mw, max_hosting_capacity_mw,
+       CASE WHEN max_hosting_capacity_mw IS NOT NULL AND NOT isnan(max_hosting_capacity_mw)
+            THEN max_hosting_capacity_mw - cumulative_planned_mw END AS remaining_mw
+FROM j
+"""
+
 _MIX_ROWS = " UNION ALL ".join(
     f"SELECT utility_id, circuit_id, der_status, '{key}' AS technology, "
     f"CAST(json_extract_string(technology_breakdown_json, '$.{key}') AS DOUBLE) AS mw FROM d WHERE has_mix"

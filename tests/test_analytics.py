@@ -17,6 +17,7 @@ CASES = [
     (A.der_penetration, S.DER_PENETRATION_SQL),
     (A.planned_vs_installed, S.PLANNED_VS_INSTALLED_SQL),
     (A.hosting_headroom, S.HOSTING_HEADROOM_SQL),
+    (A.circuit_hosting_forecast, S.CIRCUIT_HOSTING_FORECAST_SQL),
     (A.technology_mix, S.TECHNOLOGY_MIX_SQL),
     (A.der_by_location, S.DER_BY_LOCATION_SQL),
     (A.orphan_projects, S.ORPHAN_PROJECTS_SQL),
