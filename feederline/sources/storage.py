@@ -47,10 +47,12 @@ def materialize(df, path: str, partition_by: tuple[str, ...] = ()) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and stored tables.
 
-    Taken from ``spark.checkpoint.dir``; jobs that keep state refuse to run
-    without it rather than fall back to a machine-local folder.
+    Taken from ``spark.checkpoint.dir``, else from the SparkContext's
+    checkpoint folder (``SparkContext.setCheckpointDir``); jobs that keep
+    state refuse to run without one rather than fall back to a
+    machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir must name a shared folder for checkpoints and stored tables")
     return root.rstrip("/")

@@ -34,7 +34,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoint_dir)
+        session.sparkContext.setCheckpointDir(checkpoint_dir)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
