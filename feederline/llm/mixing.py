@@ -49,10 +49,10 @@ def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, ex
         weight = F.coalesce(*[F.when(F.col("source") == name, F.lit(float(w))) for name, w in weights.items()],
                             F.lit(0.0))
     weighed = sizes.withColumn("weight", weight)
-    total = weighed.agg(F.sum("chars").alias("all_chars"), F.sum("weight").alias("all_weight"))
-    rate = F.when(F.col("weight") > 0, epochs * F.col("weight") / F.col("all_weight") * F.col("all_chars")
+    chars, weights_sum = weighed.agg(F.sum("chars"), F.sum("weight")).first()
+    rate = F.when(F.col("weight") > 0, F.lit(epochs * (chars or 0) / (weights_sum or 1)) * F.col("weight")
                   / F.col("chars")).otherwise(0.0)
-    return weighed.crossJoin(F.broadcast(total)).select("source", "chars", rate.alias("rate"))
+    return weighed.select("source", "chars", rate.alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exponent: float = 0.5,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederline.llm import mixing, resharding, shingle_join, warc
+from feederline.llm import lang_id, mixing, quality, resharding, secrets, shingle_join, warc, word_model
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,3 +37,31 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = warc.archive_folder(spark)
     archives = warc.write_archives(_table(spark, root, "pages"), folder)
     return warc.read_archives(archives, folder).drop("payload", "url")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where documents hold passwords, keys, tokens and other random strings."""
+    return secrets.find_secrets(_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality verdict of every document from rules whose accuracy is estimated from the corpus."""
+    return quality.judge_quality(_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; a third of them is held out from learning."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = lang_id.identify(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "entropy", "accepted")
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a word model of the corpus without a seventh of it."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = word_model.fit(docs.where(~held_out))
+    found = word_model.score_texts(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -214,7 +214,8 @@ def similar_classes(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     banded = classes.select(F.col("first_id").alias("id"), "n", F.explode("bands").alias("band"))
     leader = F.min(F.struct(F.xxhash64("id").alias("rank"), "id"))
     shared = banded.groupBy("band").agg(leader["id"].alias("home"), F.count("*").alias("members"))
-    members = stored(banded.join(shared.where("members > 1"), "band").select("home", "id", "n").distinct(), "homes")
+    # All these tables grow with the corpus, so they are joined by shuffles whatever their size.
+    members = stored(banded.join(shared.where("members > 1").hint("merge"), "band").select("home", "id", "n").distinct(), "homes")
 
     parts = members.groupBy("home").agg(F.ceil(F.greatest(
         F.count("*") / part_docs, F.sum("n") * 8 / part_bytes)).cast("int").alias("parts"))
@@ -229,7 +230,7 @@ def similar_classes(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     one = placed.select("home", "id", "part").unionByName(pivots).distinct()
     work = _link_home(words_per_shingle, percent)
     schema = "home long, a long, b long, settled boolean"
-    links = stored(one.join(texts, "id").groupBy("home", "part").applyInArrow(work, schema), "links")
+    links = stored(one.join(texts.hint("merge"), "id").groupBy("home", "part").applyInArrow(work, schema), "links")
 
     every = links.select("a", "b")
     if not split.isEmpty():
@@ -243,12 +244,12 @@ def similar_classes(docs: DataFrame, words_per_shingle: int = 5, percent: int =
         held = (split.select("home", "id", "part").join(count, "home")
                 .select("home", "id", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), "part"))
         pairs = asked.unionByName(held.select(*asked.columns)).distinct()
-        rest = pairs.join(texts, "id").groupBy("home", "part", "block").applyInArrow(work, schema)
+        rest = pairs.join(texts.hint("merge"), "id").groupBy("home", "part", "block").applyInArrow(work, schema)
         every = every.unionByName(stored(rest, "links").select("a", "b"))
 
     roots = components(every).select(F.col("node").alias("first_id"), "root")
     named = classes.select("mark_a", "mark_b", "first_id").join(roots, "first_id", "left").select(
         "mark_a", "mark_b", F.coalesce("root", "first_id").alias("component"))
-    found = described.select("id", "n_shingles", "mark_a", "mark_b").join(named, ["mark_a", "mark_b"], "left")
+    found = described.select("id", "n_shingles", "mark_a", "mark_b").join(named.hint("merge"), ["mark_a", "mark_b"], "left")
     return found.select(F.col("id").alias(id_column), "n_shingles", F.when(
         (F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")).alias("component_id"))
