@@ -181,29 +181,29 @@ def fit(samples: dict[str, list[str]], order: int = ORDER, tolerance: float = 0.
     return models
 
 
-def _predict(models_of):
+def _judge(models: CharModels, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score, cross-entropy and acceptance of every text."""
+    names, found = [], [(np.zeros(0), np.zeros(0), np.zeros(0, bool))]
+    for _, codes, ends in characters(texts):
+        sizes = np.diff(ends, prepend=0)
+        costs = models.entropies(codes, ends)
+        best = costs.argmin(axis=1)
+        lowest = costs[np.arange(len(best)), best]
+        # characters depend on each other: a text says as much as a tenth of its length
+        share = np.exp(-(costs - lowest[:, None]) * np.maximum(1, sizes / 10)[:, None])
+        limit = models.limits[best] + 4 / np.sqrt(sizes)  # few characters say little
+        none = sizes <= 1
+        names += [UNKNOWN if n else models.languages[b] for n, b in zip(none, best)]
+        found.append((np.where(none, 0.0, 1 / share.sum(axis=1)), np.where(none, 0.0, lowest), ~none & (lowest <= limit)))
+    return names, *(np.concatenate(x) for x in zip(*found))
+
+
+def _predict(models):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = models_of.value
         for batch in batches:
-            names, scores, entropy, accepted = [], [], [], []
-            for _, codes, ends in characters(batch.column(batch.num_columns - 1).to_pylist()):
-                sizes = np.diff(ends, prepend=0)
-                costs = models.entropies(codes, ends)
-                best = costs.argmin(axis=1)
-                lowest = costs[np.arange(len(best)), best]
-                # characters depend on each other: a text says as much as a tenth of its length
-                share = np.exp(-(costs - lowest[:, None]) * np.maximum(1, sizes / 10)[:, None])
-                limit = models.limits[best] + 4 / np.sqrt(sizes)  # few characters say little
-                none = sizes <= 1
-                names += [UNKNOWN if n else models.languages[b] for n, b in zip(none, best)]
-                scores.append(np.where(none, 0.0, 1 / share.sum(axis=1)))
-                entropy.append(np.where(none, 0.0, lowest))
-                accepted.append(~none & (lowest <= limit))
-            columns = [np.concatenate(x) if x else np.zeros(0) for x in (scores, entropy)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(names, pa.string()), *map(pa.array, columns),
-                 pa.array(np.concatenate(accepted) if accepted else np.zeros(0, bool))],
-                [*batch.schema.names[:-1], "lang_pred", "score", "entropy", "accepted"])
+            names, *rest = _judge(models.value, batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), *map(pa.array, rest)],
+                                             [batch.schema.names[0], "lang_pred", "score", "entropy", "accepted"])
 
     return predict
 
@@ -243,3 +243,22 @@ def identify(docs: DataFrame, learn_from: Column, per_language: int = 500, id_co
     kind = docs.schema[id_column].dataType.simpleString()
     return rows.mapInArrow(_predict(models), f"`{id_column}` {kind}, lang_pred string, score double, "
                                              "entropy double, accepted boolean")
+
+
+def keep_identified(docs: DataFrame, per_language: int = 500, id_column: str = "doc_id", text_column: str = "text",
+                    lang_column: str = "lang") -> DataFrame:
+    """``docs`` without the rows that ``identify`` rejects, learning from all labelled rows.
+
+    With nothing to learn from, no row is rejected.
+    """
+    samples = sample_texts(docs, F.lit(True), per_language, id_column, text_column, lang_column)
+    if not samples:
+        return docs
+    models = docs.sparkSession.sparkContext.broadcast(fit(samples))
+    place = docs.columns.index(text_column)
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_judge(models.value, batch.column(place).to_pylist())[-1]))
+
+    return docs.mapInArrow(keep, docs.schema)

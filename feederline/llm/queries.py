@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederline.llm import lang_id, mixing, quality, resharding, secrets, shingle_join, warc, word_model
+from feederline.llm import contamination, lang_id, line_runs, mixing, quality, resharding, secrets, shingle_join, warc, word_model
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,3 +65,13 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     found = word_model.score_texts(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without line runs that an earlier document, or its own beginning, has already."""
+    return line_runs.remove_repeated_lines(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents contain which benchmark items."""
+    return contamination.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -253,3 +253,14 @@ def similar_classes(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     found = described.select("id", "n_shingles", "mark_a", "mark_b").join(named.hint("merge"), ["mark_a", "mark_b"], "left")
     return found.select(F.col("id").alias(id_column), "n_shingles", F.when(
         (F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")).alias("component_id"))
+
+
+def drop_similar(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80, id_column: str = "doc_id",
+                 text_column: str = "text") -> DataFrame:
+    """``docs`` with one document, the one with the smallest id, of each component of similar ones.
+
+    Documents without words, and rows without an id, all stay.
+    """
+    found = similar_classes(docs, words_per_shingle, percent, id_column, text_column)
+    others = found.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
+    return docs.join(others.hint("merge"), id_column, "left_anti").select(*docs.columns)
