@@ -152,6 +152,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     random = F.filter("candidates", lambda c: (c["p"] >= limit[c["family"]]) & ~F.exists(
         "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
     random = F.transform(random, lambda c: F.struct(c["start"].alias("start"), F.lit(3).alias("kind"), c["end"].alias("end")))
-    counts = [F.size(F.filter("base", lambda b, k=k: b["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    kinds = F.transform("base", lambda b: b["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     return found.select(id_column, *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"),
                         _joined(F.array_sort(F.concat("base", random))).alias("spans"))

@@ -90,6 +90,8 @@ def words(column: pa.Array, lower: bool = True) -> Iterator[Words]:
     if column.null_count:
         column = column.fill_null(b"")
     n = len(column)
+    if not n:
+        return
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + n + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     at = 0
