@@ -113,7 +113,8 @@ def parse_offset_stamp(c: Column | str) -> Column:
     Returns the instant as a timestamp.  Any other text, including a
     ``±HH:mm`` offset, ISO dates and empty text, gives NULL.
     """
-    return F.try_to_timestamp(_col(c), F.lit("yyyy/MM/dd HH:mm:ssX"))
+    shaped = _col(c).rlike(r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}(Z|[+-]\d{2}(\d{2})?)$")
+    return F.when(shaped, F.try_to_timestamp(_col(c), F.lit("yyyy/MM/dd HH:mm:ssX")))
 
 
 def parse_us_date(c: Column | str) -> Column:
@@ -143,7 +144,7 @@ def parse_iso_date_prefix(c: Column | str) -> Column:
     (other layouts, ``TBD``, leading spaces) gives NULL.
     """
     c = _col(c)
-    shaped = c.rlike(r"^\d{4}-\d{2}-\d{2}([ T].*)?$")
+    shaped = c.rlike(r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
     return F.when(shaped, F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 

@@ -36,6 +36,15 @@ def newest_first(df: DataFrame, sequence: Sequence[str], keys: Sequence[str],
     return descending(list(sequence) + rest)
 
 
+def newest_loads(df: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
+    """Keep the rows of each key that tie for the newest ``sequence``.
+
+    Worth doing on raw rows before columns that are costly to compute break the ties.
+    """
+    w = Window.partitionBy(*keys).orderBy(*descending(sequence))
+    return df.withColumn(_RANK, F.rank().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key under ``order`` (one whole row per key)."""
     w = Window.partitionBy(*keys).orderBy(*order)

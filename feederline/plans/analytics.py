@@ -9,6 +9,7 @@ one row per key on the aggregated side; no side is broadcast by force.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ from feederline.functions.columns import (
     standardize_technology,
     utc_date,
 )
+from feederline.operators.dedup import newest_loads
 from feederline.operators.quality import filter_bounds, filter_future, filter_horizon, filter_status
-from feederline.plans.circuits import conform_feeders, newest_feeder_rows, segment_circuit_ids
+from feederline.plans.circuits import segment_circuit_ids
 from feederline.plans.layers import Layers
-from feederline.sources.feeds import FEEDS, PROJECT_FEEDS
+from feederline.sources.feeds import FEEDS, PROJECT_FEEDS, feed_path
 
 KEYS = ["utility_id", "circuit_id"]
 
@@ -54,31 +56,30 @@ def segment_profile(spark: SparkSession, root: str) -> DataFrame:
     return segment_profile_df(Layers(spark, root).feed("u1_circuit_segments"))
 
 
-def circuit_utilization(spark: SparkSession, root: str) -> DataFrame:
-    """Share of each current circuit's hosting capacity taken by connected load, in percent.
+def _newest_readings(spark: SparkSession, root: str, table: str, load: str, capacity: str, total) -> DataFrame:
+    """Load and capacity of each circuit's newest delivery of readings, fully repeated rows counted once."""
+    readings = spark.read.parquet(feed_path(root, table)).withColumn("_circuit", F.trim("circuit_id"))
+    newest = newest_loads(readings.filter(F.col("_circuit").isNotNull()), ["_circuit"],
+                          ["ingestion_date", "ingestion_timestamp"]).distinct()
+    return newest.groupBy(F.lit(table[1]).alias("utility_id"), F.col("_circuit").alias("circuit_id")).agg(
+        F.max("ingestion_date").alias("load_date"), F.avg(load).alias("avg_load_mva"),
+        total(capacity).alias("total_capacity_mva"))
 
-    Utility 2 reports the DER connected since the last capacity analysis
-    (``feeder_dg_connected_since_refresh``) on each circuit row; that figure,
-    from the same newest row the current circuit comes from, is the load.
-    Utility 1 delivers no load measure, so its load and utilization are NULL.
-    ``within_bounds`` says whether the percentage lies in 0..100.
-    """
-    layers = Layers(spark, root)
-    loads = _feeder_loads(layers.feed("u2_circuits"))
-    current = layers.current_circuits
-    out = current.join(loads, ["circuit_id", "utility_id", "ingestion_date"], "left")
-    pct = F.try_divide(F.col("load_mw"), F.when(is_valid_number("max_hosting_capacity_mw")
-                                                & (F.col("max_hosting_capacity_mw") > 0),
-                                                F.col("max_hosting_capacity_mw"))) * F.lit(100.0)
-    return (out.select("utility_id", "circuit_id", "max_hosting_capacity_mw", "load_mw",
-                       pct.alias("utilization_pct"))
-               .withColumn("within_bounds", (F.col("utilization_pct") >= 0) & (F.col("utilization_pct") <= 100)))
 
+def circuit_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Mean load over total capacity of every current circuit, in percent, from its newest readings.
 
-def _feeder_loads(u2: DataFrame) -> DataFrame:
-    """Connected load of each utility 2 circuit's newest row."""
-    conformed = conform_feeders(u2, extra={"load_mw": "feeder_dg_connected_since_refresh"})
-    return newest_feeder_rows(conformed).select("circuit_id", "utility_id", "ingestion_date", "load_mw")
+    Utility 1 reads segments, whose capacities add up; utility 2 reads whole
+    circuits.  A circuit without readings has NULLs, and the percentage is
+    NULL unless the capacity is positive and the load isn't negative.
+    """
+    readings = _newest_readings(spark, root, "u1_segment_loads", "load_mva", "capacity_mva", F.sum).unionByName(
+        _newest_readings(spark, root, "u2_circuit_loads", "avg_load_mva", "total_capacity_mva", F.avg))
+    load, capacity = F.col("avg_load_mva"), F.col("total_capacity_mva")
+    usable = (capacity > 0) & ~F.isnan(capacity) & (load >= 0) & ~F.isnan(load)
+    return Layers(spark, root).current_circuits.select(*KEYS).join(readings, KEYS, "left").select(
+        *KEYS, "load_date", "avg_load_mva", "total_capacity_mva",
+        F.when(usable, load / F.when(usable, capacity) * 100).alias("utilization_pct"))
 
 
 # Project counts and capacity per circuit.
@@ -162,18 +163,24 @@ def hosting_headroom(spark: SparkSession, root: str) -> DataFrame:
                .withColumn("oversubscribed", F.col("headroom_mw") < 0))
 
 
-def circuit_hosting_forecast(spark: SparkSession, root: str) -> DataFrame:
+# Statuses, in lower case with spaces, of projects that will not take up planned capacity any more.
+CLOSED_STATUSES = ("cancelled", "canceled", "withdrawn", "completed", "in service")
+
+
+def circuit_hosting_forecast(spark: SparkSession, root: str, closed: Sequence[str] = CLOSED_STATUSES) -> DataFrame:
     """Hosting capacity left on each current circuit as planned projects come into service, by month.
 
-    Planned projects with a positive rating and a known in-service date
-    are summed per (circuit, month); a running sum per circuit - over at
+    Planned projects with a positive rating, a known in-service date and no
+    ``closed`` status are summed per (circuit, month); a running sum per circuit - over at
     most one row per month - gives the planned capacity in service by the
     end of each month, and the remaining headroom against the circuit's
     maximum hosting capacity (NULL when that capacity is unknown or NaN).
     """
     layers = Layers(spark, root)
+    status = F.translate(F.lower(F.trim("project_status")), "_", " ")
+    open_project = ~F.coalesce(status.isin(*closed), F.lit(False))
     monthly = (layers.planned.filter(non_blank("circuit_id") & positive_rating("nameplate_rating_mw")
-                                     & F.col("planned_installation_date").isNotNull())
+                                     & F.col("planned_installation_date").isNotNull() & open_project)
                .groupBy(*KEYS, F.trunc("planned_installation_date", "month").alias("service_month"))
                .agg(F.sum("nameplate_rating_mw").alias("planned_mw"), F.count(F.lit(1)).alias("projects")))
     running = Window.partitionBy(*KEYS).orderBy("service_month").rowsBetween(Window.unboundedPreceding,

@@ -47,20 +47,22 @@ GROUP BY 1, 2
 """
 
 CIRCUIT_UTILIZATION_SQL = f"""
-WITH loads AS (
-  SELECT trim(Master_CDF, ' ') AS circuit_id, ingestion_date, feeder_dg_connected_since_refresh AS load_mw,
-         row_number() OVER (PARTITION BY trim(Master_CDF, ' ')
-           ORDER BY ingestion_date DESC NULLS LAST, ingestion_timestamp DESC NULLS LAST,
-                    feeder_voltage DESC NULLS LAST, feeder_max_hc DESC NULLS LAST, feeder_min_hc DESC NULLS LAST,
-                    {refresh_date_sql('hca_refresh_date')} DESC NULLS LAST, shape_length DESC NULLS LAST) AS rn
-  FROM u2_circuits WHERE trim(Master_CDF, ' ') <> ''
-), c AS ({CURRENT_CIRCUITS_SQL})
-SELECT c.utility_id, c.circuit_id, c.max_hosting_capacity_mw, l.load_mw,
-       CASE WHEN {_positive('c.max_hosting_capacity_mw')} THEN l.load_mw / c.max_hosting_capacity_mw * 100.0 END
-         AS utilization_pct,
-       (utilization_pct >= 0 AND utilization_pct <= 100) AS within_bounds
-FROM c LEFT JOIN loads l
-  ON l.rn = 1 AND c.utility_id = '2' AND l.circuit_id = c.circuit_id AND l.ingestion_date = c.ingestion_date
+WITH s AS (
+  SELECT DISTINCT *, trim(circuit_id, ' ') AS cid FROM u1_segment_loads
+  QUALIFY rank() OVER (PARTITION BY trim(circuit_id, ' ') ORDER BY ingestion_date DESC, ingestion_timestamp DESC) = 1
+), f AS (
+  SELECT DISTINCT *, trim(circuit_id, ' ') AS cid FROM u2_circuit_loads
+  QUALIFY rank() OVER (PARTITION BY trim(circuit_id, ' ') ORDER BY ingestion_date DESC, ingestion_timestamp DESC) = 1
+), r AS (
+  SELECT '1' AS utility_id, cid AS circuit_id, max(ingestion_date) AS load_date, avg(load_mva) AS avg_load_mva,
+         sum(capacity_mva) AS total_capacity_mva FROM s GROUP BY cid
+  UNION ALL
+  SELECT '2', cid, max(ingestion_date), avg(avg_load_mva), avg(total_capacity_mva) FROM f GROUP BY cid
+)
+SELECT c.utility_id, c.circuit_id, r.load_date, r.avg_load_mva, r.total_capacity_mva,
+       CASE WHEN r.total_capacity_mva > 0 AND NOT isnan(r.total_capacity_mva) AND r.avg_load_mva >= 0
+                 AND NOT isnan(r.avg_load_mva) THEN r.avg_load_mva / r.total_capacity_mva * 100 END AS utilization_pct
+FROM ({CURRENT_CIRCUITS_SQL}) c LEFT JOIN r USING (utility_id, circuit_id)
 """
 
 DER_COUNTS_PER_CIRCUIT_SQL = f"""
@@ -114,6 +116,8 @@ WITH m AS (
          CAST(count(*) AS BIGINT) AS projects, sum(nameplate_rating_mw) AS planned_mw
   FROM ({SILVER_PLANNED_DER_SQL})
   WHERE {_non_blank('circuit_id')} AND {_positive('nameplate_rating_mw')} AND planned_installation_date IS NOT NULL
+    AND COALESCE(replace(lower(trim(project_status, ' ')), '_', ' ')
+                 NOT IN ('cancelled', 'canceled', 'withdrawn', 'completed', 'in service'), true)
   GROUP BY ALL
 ), j AS (
   SELECT m.*, c.max_hosting_capacity_mw,

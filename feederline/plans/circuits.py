@@ -153,8 +153,8 @@ def silver_circuits_df(segments: DataFrame, feeders: DataFrame, now: _dt.datetim
 
 def current_circuits_df(silver: DataFrame) -> DataFrame:
     """One row per (circuit_id, utility_id): the latest delivery date wins."""
-    order = descending(["ingestion_date", "shape_length", "num_segments"])
-    return latest_per_key(silver, ["circuit_id", "utility_id"], order).select(*CIRCUIT_COLUMNS)
+    # Silver has one row per circuit and date.
+    return latest_per_key(silver, ["circuit_id", "utility_id"], descending(["ingestion_date"])).select(*CIRCUIT_COLUMNS)
 
 
 def circuit_drop_counts_df(segments: DataFrame, feeders: DataFrame) -> DataFrame:

@@ -205,11 +205,12 @@ def rating_revisions(spark: SparkSession, root: str) -> DataFrame:
 def project_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered version of each project, per feed, with the period it was current.
 
-    A version is the project's newest row of a delivery date (rows with a
-    NULL id are left out).  valid_to is the next version's date, NULL for
+    A version is the project's newest row of a delivery date.  Rows with a
+    NULL id are left out, and so are installed rows with a blank one, as in
+    the current tables.  valid_to is the next version's date, NULL for
     the latest; consecutive identical versions stay separate rows.
     """
-    days = _project_days(Layers(spark, root))
+    days = _project_days(Layers(spark, root)).filter(F.col("feed").endswith("planned_der") | non_blank("project_id"))
     w = Window.partitionBy("feed", "project_id").orderBy("ingestion_date")
     out = days.select("feed", "project_id", F.col("ingestion_date").alias("valid_from"),
                       F.lead("ingestion_date").over(w).alias("valid_to"), "circuit_id", "nameplate_rating_mw",

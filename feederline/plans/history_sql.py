@@ -139,7 +139,7 @@ SELECT feed, project_id, valid_from, valid_to, valid_to IS NULL AS is_current, c
        project_status FROM (
   SELECT feed, project_id, ingestion_date AS valid_from, circuit_id, nameplate_rating_mw, project_status,
          lead(ingestion_date) OVER (PARTITION BY feed, project_id ORDER BY ingestion_date) AS valid_to
-  FROM ({_PLANNED_DAYS} UNION ALL {_INSTALLED_DAYS})
+  FROM ({_PLANNED_DAYS} UNION ALL {_INSTALLED_DAYS}) WHERE feed LIKE '%planned_der' OR trim(project_id, ' ') <> ''
 )
 """
 

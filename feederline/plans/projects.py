@@ -22,7 +22,7 @@ from feederline.functions.columns import (
     parse_us_timestamp,
     sum_null_as_zero,
 )
-from feederline.operators.dedup import latest_per_key, newest_first
+from feederline.operators.dedup import latest_per_key, newest_first, newest_loads
 from feederline.operators.quality import flag_quality
 from feederline.operators.unions import union_sources
 from feederline.sources.feeds import read_feed
@@ -183,12 +183,14 @@ def current_projects(rows: DataFrame, keep_stamp: bool = False) -> DataFrame:
 
 def silver_installed_df(u1: DataFrame, u2: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
     """Current installed project per (project_id, utility_id)."""
-    return current_projects(installed_rows(u1, u2, now))
+    return current_projects(installed_rows(newest_loads(u1, ["ProjectID"], SEQUENCE),
+                                           newest_loads(u2, ["DER_ID"], SEQUENCE), now))
 
 
 def silver_planned_df(u1: DataFrame, u2: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
     """Current planned project per (project_id, utility_id); NULL ids set aside."""
-    return current_projects(planned_rows(u1, u2, now))
+    return current_projects(planned_rows(newest_loads(u1, ["ProjectID"], SEQUENCE),
+                                         newest_loads(u2, ["INTERCONNECTION_QUEUE_REQUEST_ID"], SEQUENCE), now))
 
 
 def rejected_planned_df(u1: DataFrame, u2: DataFrame) -> DataFrame:

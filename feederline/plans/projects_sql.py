@@ -47,7 +47,7 @@ INSTALLED_ROWS_SQL = f"""
 SELECT * FROM ({INSTALLED_CONFORMED_SQL}) WHERE project_id IS NOT NULL AND trim(project_id, ' ') <> ''
 """
 
-_U1_DATE = (r"CASE WHEN regexp_full_match(InServiceDate, '\d{4}-\d{2}-\d{2}([ T].*)?') "
+_U1_DATE = (r"CASE WHEN regexp_full_match(InServiceDate, '\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?') "
             r"THEN CAST(try_strptime(substr(InServiceDate, 1, 10), '%Y-%m-%d') AS DATE) END")
 _U2_DATE = (r"CASE WHEN regexp_full_match(PLANNED_INSTALLATION_DATE, '\d{2}/\d{2}/\d{4}') "
             r"THEN CAST(try_strptime(PLANNED_INSTALLATION_DATE, '%m/%d/%Y') AS DATE) END")

@@ -31,10 +31,10 @@ def stream_csv(spark: SparkSession, folder: str, schema: StructType, with_source
 def upsert_stream(stream: DataFrame, table: KeyedSnapshotTable, checkpoint: str, available_now: bool = True):
     """Keep ``table`` current from ``stream``: every micro-batch is merged by key.
 
-    The batch id names the snapshot, so a batch replayed after a failure is
-    skipped.  Returns the started query.
+    A batch replayed after a failure is merged again, which changes nothing, and
+    several streams may feed one table in turn.  Returns the started query.
     """
-    writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
+    writer = (stream.writeStream.foreachBatch(lambda batch, _: table.merge(batch) and None)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -21,7 +21,7 @@ from feederline.plans.circuits import CIRCUIT_COLUMNS, CIRCUIT_EXPECTATIONS, sil
 from feederline.plans.gold import GOLD_CIRCUIT_COLUMNS, count_children, gold_circuit_from_counts
 from feederline.plans.projects import silver_installed_df, silver_planned_df
 from feederline.sources.feeds import read_feed
-from feederline.sources.storage import exists, materialize, new_run_folder
+from feederline.sources.storage import list_dirs, materialize, new_run_folder
 from feederline.streaming.layout import StoreLayout
 from feederline.streaming.refresh import current_circuit_store, gold_circuit_store
 
@@ -29,39 +29,39 @@ from feederline.streaming.refresh import current_circuit_store, gold_circuit_sto
 PUBLISHED_CURRENT, PUBLISHED_GOLD = "circuits_current_one_shot", "circuit_one_shot"
 
 
-def publish_silver_circuits(spark: SparkSession, root: str, layout: StoreLayout, version: int = 1,
+def _next_version(spark: SparkSession, path: str) -> int:
+    return 1 + max((int(name[2:]) for name in list_dirs(spark, path) if name.startswith("v=")), default=0)
+
+
+def publish_silver_circuits(spark: SparkSession, root: str, layout: StoreLayout,
                             now: _dt.datetime | None = None) -> str:
-    """Store silver circuits of all deliveries as ``version``; returns its path."""
+    """Store silver circuits of all deliveries as a new version; returns its path.
+
+    The drop counts carry the same version.  A run that fails in between
+    leaves a version without counts, which the next run replaces by its own.
+    """
+    version = _next_version(spark, layout.silver("circuits_one_shot"))
     path = f"{layout.silver('circuits_one_shot')}/v={version:012d}"
-    if not exists(spark, f"{path}/_SUCCESS"):
-        observed = Observation(f"silver_circuits_{version}")
-        silver = silver_circuits_df(read_feed(spark, root, "u1_circuit_segments"),
-                                    read_feed(spark, root, "u2_circuits"), now, observed)
-        materialize(silver, path)
-        metrics = observed.get
-        drops = [(rule, int(metrics[rule]), int(metrics["checked"])) for rule in CIRCUIT_EXPECTATIONS]
-        materialize(spark.createDataFrame(drops, "rule string, failed long, checked long"),
-                    f"{layout.silver('circuits_one_shot_drop_counts')}/v={version:012d}")
+    observed = Observation(f"silver_circuits_{version}")
+    materialize(silver_circuits_df(read_feed(spark, root, "u1_circuit_segments"), read_feed(spark, root, "u2_circuits"),
+                                   now, observed), path)
+    metrics = observed.get
+    drops = [(rule, int(metrics[rule]), int(metrics["checked"])) for rule in CIRCUIT_EXPECTATIONS]
+    materialize(spark.createDataFrame(drops, "rule string, failed long, checked long"),
+                f"{layout.silver('circuits_one_shot_drop_counts')}/v={version:012d}")
     return path
 
 
-def publish_circuits(spark: SparkSession, root: str, layout: StoreLayout, version: int = 1,
-                     now: _dt.datetime | None = None):
+def publish_circuits(spark: SparkSession, root: str, layout: StoreLayout, now: _dt.datetime | None = None):
     """Silver, current and published circuits of all deliveries; returns the two stores."""
-    silver = spark.read.parquet(publish_silver_circuits(spark, root, layout, version, now)).select(*CIRCUIT_COLUMNS)
+    silver = spark.read.parquet(publish_silver_circuits(spark, root, layout, now)).select(*CIRCUIT_COLUMNS)
     current = current_circuit_store(spark, layout, PUBLISHED_CURRENT)
-    current.upsert(silver, version)
-    current.upsert(silver, version + 1)
+    current.merge(silver)
     installed = silver_installed_df(read_feed(spark, root, "u1_installed_der"), read_feed(spark, root, "u2_installed_der"))
     planned = silver_planned_df(read_feed(spark, root, "u1_planned_der"), read_feed(spark, root, "u2_planned_der"))
-    counts_path = f"{layout.gold('project_counts')}/v={version:012d}"
-    for kind, df in (("installed_der_count", installed), ("planned_der_count", planned)):
-        if not exists(spark, f"{counts_path}/{kind}/_SUCCESS"):
-            materialize(count_children(df, kind), f"{counts_path}/{kind}")
-    counts = [spark.read.parquet(f"{counts_path}/{k}") for k in ("installed_der_count", "planned_der_count")]
+    counts = [count_children(installed, "installed_der_count"), count_children(planned, "planned_der_count")]
     gold = gold_circuit_store(spark, layout, PUBLISHED_GOLD)
-    if not gold.has_version(version):
-        gold.upsert(gold_circuit_from_counts(current.read(), *counts, now), version)
+    gold.merge(gold_circuit_from_counts(current.read(), *counts, now))
     return current, gold
 
 
@@ -72,12 +72,11 @@ def silver_circuits_stored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_circuits_stored(spark: SparkSession, root: str) -> DataFrame:
-    """Current circuits kept in a keyed store (the upsert is applied twice; the replay is a no-op)."""
+    """Current circuits kept in a keyed store."""
     layout = StoreLayout(new_run_folder(spark, "current-circuits"))
     silver = spark.read.parquet(publish_silver_circuits(spark, root, layout)).select(*CIRCUIT_COLUMNS)
     store = current_circuit_store(spark, layout, PUBLISHED_CURRENT)
-    store.upsert(silver, 1)
-    store.upsert(silver, 2)
+    store.merge(silver)
     return store.read().select(*CIRCUIT_COLUMNS)
 
 

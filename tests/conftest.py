@@ -58,7 +58,7 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` in DuckDB with every feed table registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in FEEDS:
+    for name in (*FEEDS, "u1_segment_loads", "u2_circuit_loads"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{feed_path(root, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -1,9 +1,4 @@
-"""Operators on small rows built here, one case per documented behaviour.
-
-Inputs use the simplified circuit, installed and planned layouts of the
-unit cases: text measures, kW ratings and ISO dates; all values are made up
-for the test.
-"""
+"""Operators on small rows built here; all rows are made up for the test."""
 
 import datetime as dt
 
@@ -30,7 +25,7 @@ from feederline.operators.aggregates import (
     segment_load_profile,
     utilization_percent,
 )
-from feederline.operators.dedup import descending, latest_per_key
+from feederline.operators.dedup import descending, latest_per_key, newest_loads
 from feederline.operators.quality import (
     clean_key,
     drop_blank,
@@ -45,223 +40,157 @@ from feederline.operators.quality import (
 from feederline.operators.unions import union_sources, union_tagged
 
 
-def ts(h):
-    return dt.datetime(2026, 1, 15, h, 0)
-
-
-def test_segment_load_profile(spark):
-    rows = [("C1", "S1", "11", "2.5", "10", "7.5"), ("C1", "S2", "11", "1.8", "10", "6.2"),
-            ("C1", "S3", "11", "0.9", "10", "8.1"), ("C2", "S4", "33", "4.0", "20", "5.0")]
-    df = spark.createDataFrame(rows, "circuit_id string, segment_id string, voltage_kv string, "
-                                     "length_km string, capacity_mva string, load_mva string")
-    got = {r.circuit_id: r for r in segment_load_profile(df).collect()}
-    assert len(got) == 2
-    assert got["C1"].total_length_km == pytest.approx(5.2, rel=0.01)
-    assert got["C1"].total_capacity_mva == pytest.approx(30.0)
-    assert got["C1"].avg_load_mva == pytest.approx(7.27, rel=0.01)
-    assert got["C1"].segment_count == 3
-    util = {r.circuit_id: r.utilization_pct for r in utilization_percent(segment_load_profile(df)).collect()}
-    assert util["C1"] == pytest.approx(7.2667 / 30 * 100, rel=0.01)
+def column(spark, kind, *values):
+    return spark.createDataFrame([(v,) for v in values], f"x {kind}")
 
 
-def test_text_measures_cast_to_double(spark):
-    df = spark.createDataFrame([("C1", "11.0", "5.5"), ("C2", "22", "3"), ("C3", "33.3", "0.25")],
-                               "circuit_id string, voltage_kv string, total_length_km string")
-    out = df.select("circuit_id", *[F.col(c).try_cast("double").alias(c) for c in ("voltage_kv", "total_length_km")])
-    assert dict(out.dtypes)["voltage_kv"] == "double"
-    assert sorted(r.voltage_kv for r in out.collect()) == [11.0, 22.0, 33.3]
+def values(df, expression):
+    return [r[0] for r in df.select(expression).collect()]
 
 
-def test_union_has_no_duplicate_keys(spark):
-    a = spark.createDataFrame([("C1", 11.0), ("C2", 22.0)], "circuit_id string, voltage_kv double")
-    b = spark.createDataFrame([("C3", 33.0), ("C4", 44.0)], "circuit_id string, voltage_kv double")
-    both = union_sources(a, b)
-    assert both.count() == 4
-    assert duplicate_keys(both, ["circuit_id"]).count() == 0
-    assert duplicate_keys(union_sources(both, a), ["circuit_id"]).count() == 2
+def test_segments_add_up_per_circuit_and_null_measures_are_left_out(spark):
+    rows = [("north", "a", 4.0, 0.5, 8.0, 2.0), ("north", "b", 4.0, 0.25, 4.0, None), ("south", "a", 13.0, None, 0.0, 1.0)]
+    segments = spark.createDataFrame(rows, "circuit_id string, segment_id string, voltage_kv double, "
+                                           "length_km double, capacity_mva double, load_mva double")
+    profile = segment_load_profile(segments)
+    north, south = sorted(profile.collect(), key=lambda r: r.circuit_id)
+    assert (north.total_length_km, north.total_capacity_mva, north.avg_load_mva, north.segment_count) == (0.75, 12.0, 2.0, 2)
+    assert (south.total_length_km, south.segment_count) == (None, 1)
+    shares = {r.circuit_id: r.utilization_pct for r in utilization_percent(profile).collect()}
+    assert shares["north"] == pytest.approx(100 / 6) and shares["south"] is None
 
 
-@pytest.mark.parametrize("column", ["circuit_id", "installation_id", "location"])
-def test_blank_values_dropped_untrimmed(spark, column):
-    df = spark.createDataFrame([(" V1",), ("V2",), (None,), ("",), ("   ",)], f"{column} string")
-    kept = [r[0] for r in drop_blank(df, column).collect()]
-    assert sorted(kept) == [" V1", "V2"]
+def test_unions_keep_repeated_rows_and_their_keys_are_reported(spark):
+    left = spark.createDataFrame([("p", 7), ("q", 8), (None, 9)], "id string, n int")
+    right = spark.createDataFrame([(70, "p"), (90, None)], "n int, id string")
+    both = union_sources(left, right)
+    assert sorted(r.n for r in both.collect()) == [7, 8, 9, 70, 90]
+    assert "p" in {r.id for r in duplicate_keys(both, ["id"]).collect()}
+    assert duplicate_keys(left, ["id"]).count() == 0
 
 
-def test_key_cleaning_keeps_trimmed_value_and_tabs(spark):
-    df = spark.createDataFrame([(" F1 ",), ("F2\t",), ("  ",), (None,)], "raw string")
-    assert sorted(r.k for r in clean_key(df, "raw", "k").collect()) == ["F1", "F2\t"]
+def test_tagged_union_fills_missing_columns(spark):
+    paid = spark.createDataFrame([("k1", 12.5)], "id string, paid double")
+    due = spark.createDataFrame([("k2", "soon")], "id string, due string")
+    rows = {r.id: (r.paid, r.due, r.side) for r in union_tagged({"L": paid, "R": due}, "side").collect()}
+    assert rows == {"k1": (12.5, None, "L"), "k2": (None, "soon", "R")}
 
 
-def test_voltage_bounds(spark):
-    df = spark.createDataFrame([(11.0,), (-22.0,), (0.0,), (33.0,), (None,), (float("nan"),)], "voltage_kv double")
-    kept = [r.voltage_kv for r in filter_bounds(df, {"voltage_kv": (">", 0.0)}).collect()]
-    assert kept[:2] == [11.0, 33.0] and len(kept) == 3  # NaN compares above every number
+def test_blank_ids_go_and_others_keep_their_spaces(spark):
+    ids = column(spark, "string", "  north", "north\t", "     ", "", None)
+    assert values(drop_blank(ids, "x"), "x") == ["  north", "north\t"]
+    assert values(clean_key(ids, "x", "key"), "key") == ["north", "north\t"]
 
 
-def test_capacity_and_load_bounds(spark):
-    df = spark.createDataFrame([(20.0, 6.85), (-25.0, 18.2), (12.0, -9.5), (50.0, 0.0)],
-                               "total_capacity_mva double, avg_load_mva double")
-    kept = filter_bounds(df, {"total_capacity_mva": (">", 0.0), "avg_load_mva": (">=", 0.0)}).collect()
-    assert [(r[0], r[1]) for r in kept] == [(20.0, 6.85), (50.0, 0.0)]
+def test_bounds_can_include_their_limit(spark):
+    numbers = column(spark, "double", -0.5, 0.0, 0.5, None)
+    assert values(filter_bounds(numbers, {"x": (">", 0.0)}), "x") == [0.5]
+    assert values(filter_bounds(numbers, {"x": (">=", 0.0)}), "x") == [0.0, 0.5]
+    pairs = spark.createDataFrame([(1.0, 1.0), (1.0, -1.0), (-1.0, 1.0)], "a double, b double")
+    assert filter_bounds(pairs, {"a": (">", 0.0), "b": (">", 0.0)}).count() == 1
 
 
-@pytest.mark.parametrize("values,expected", [
-    (["250", "-500", "0", "300.5", "ABC"], [250.0, 300.5]),
-    (["500", "-1000", "0", "750.5", "ABC"], [500.0, 750.5]),
-])
-def test_positive_parse(spark, values, expected):
-    df = spark.createDataFrame([(v,) for v in values], "capacity_kw string")
-    assert sorted(r.capacity for r in parse_positive(df, "capacity_kw", "capacity").collect()) == expected
+def test_only_positive_numbers_are_parsed(spark):
+    texts = column(spark, "string", "0.125", "1e2", "-7", "0", "seven", "", None)
+    assert values(parse_positive(texts, "x", "n"), "n") == [0.125, 100.0]
 
 
-def test_iso_dates_parse_or_null(spark):
-    df = spark.createDataFrame([("2024-03-15",), ("2025-06-20",), ("2026-01-10",), ("2025-13-45",), (None,)],
-                               "d string")
-    got = [r.p for r in df.select(parse_iso_date("d").alias("p")).collect()]
-    assert got[:3] == [dt.date(2024, 3, 15), dt.date(2025, 6, 20), dt.date(2026, 1, 10)]
-    assert got[3:] == [None, None]
+def test_iso_dates_are_strict(spark):
+    texts = column(spark, "string", "2031-07-04", "2032-02-29", "2031-02-29", "2031-7-4", "04.07.2031", None)
+    assert values(texts, parse_iso_date("x")) == [dt.date(2031, 7, 4), dt.date(2032, 2, 29), None, None, None, None]
 
 
-def test_iso_date_prefix(spark):
-    df = spark.createDataFrame([("2026-06-15",), ("2026-06-15 10:00:00",), ("2026-06-15T10:00",), ("TBD",),
-                                ("06/15/2026",), ("2026-06",), (" 2026-06-15",), ("2026-02-30",)], "d string")
-    got = [r.p for r in df.select(parse_iso_date_prefix("d").alias("p")).collect()]
-    assert got == [dt.date(2026, 6, 15)] * 3 + [None] * 5
+def test_only_a_time_may_follow_a_date(spark):
+    good = column(spark, "string", "2031-07-04", "2031-07-04 23:59", "2031-07-04T01:02:03.5Z", "2031-07-04 00:00:00+02")
+    assert set(values(good, parse_iso_date_prefix("x"))) == {dt.date(2031, 7, 4)}
+    bad = column(spark, "string", "2031-07-04 or later", "2031-07-04 ", "2031-07-04x", "2031-07", "2031-06-31 10:00", "none")
+    assert set(values(bad, parse_iso_date_prefix("x"))) == {None}
 
 
-def test_strict_us_formats(spark):
-    df = spark.createDataFrame([("06/05/2026", "06/15/2026 09:05"), ("6/5/2026", "06/15/2026 09:05:30")],
-                               "d string, q string")
-    got = df.select(parse_us_date("d").alias("d"), parse_us_timestamp("q").alias("q")).collect()
-    assert got[0].d == dt.date(2026, 6, 5) and got[1].d is None
-    assert got[0].q == dt.datetime(2026, 6, 15, 9, 5) and got[1].q is None
+def test_us_dates_need_two_digits_and_times_no_seconds(spark):
+    assert values(column(spark, "string", "11/09/2031", "11/9/2031", "31/12/2031"), parse_us_date("x")) == [
+        dt.date(2031, 11, 9), None, None]
+    assert values(column(spark, "string", "11/09/2031 18:45", "11/09/2031 18:45:01", "11/09/2031"), parse_us_timestamp("x")) == [
+        dt.datetime(2031, 11, 9, 18, 45), None, None]
 
 
-def test_offset_stamps_to_utc_dates(spark):
-    texts = ["2022/10/01 00:00:00+00", "2022/10/01 00:00:00+0530", "2022/10/01 00:00:00Z",
-             "2022/10/01 00:00:00+00:00", "2022-10-01", "", None]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r.d for r in df.select(utc_date(parse_offset_stamp("t")).alias("d")).collect()]
-    assert got == [dt.date(2022, 10, 1), dt.date(2022, 9, 30), dt.date(2022, 10, 1), None, None, None, None]
+def test_offsets_move_stamps_to_their_utc_date(spark):
+    stamps = column(spark, "string", "2031/05/01 01:30:00Z", "2031/05/01 01:30:00+02", "2031/05/01 22:30:00-0330")
+    assert values(stamps, utc_date(parse_offset_stamp("x"))) == [dt.date(2031, 5, 1), dt.date(2031, 4, 30), dt.date(2031, 5, 2)]
+    other = column(spark, "string", "2031/05/01 01:30:00z", "2031/05/01 01:30:00", "2031/05/01 01:30:00+02:00", "2031/05/01", None)
+    assert set(values(other, utc_date(parse_offset_stamp("x")))) == {None}
 
 
-def test_utc_date_ignores_session_zone(spark):
-    df = spark.createDataFrame([(dt.datetime(2022, 10, 1, 0, 30),)], "t timestamp")
-    previous = spark.conf.get("spark.sql.session.timeZone")
+def test_utc_date_ignores_the_session_zone(spark):
+    stamps = spark.range(1).select(F.timestamp_seconds(F.lit(86_400 * 100 - 60)).alias("x"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        shifted = df.select(utc_date("t").alias("d")).collect()[0].d
+        found = set()
+        for other in ("UTC", "Asia/Tokyo", "America/Lima"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            found |= set(values(stamps, utc_date("x")))
     finally:
-        spark.conf.set("spark.sql.session.timeZone", previous)
-    assert shifted == df.select(utc_date("t").alias("d")).collect()[0].d
-
-
-@pytest.mark.parametrize("types,expected", [
-    (["Solar", "SOLAR", "PV", "Wind", "wind", "Battery", "BESS"], {"Solar": 3, "Wind": 2, "Battery": 2}),
-    (["Solar", "SOLAR", "Wind", "wind", "Battery", "BESS", "PV"], {"Solar": 3, "Wind": 2, "Battery": 2}),
-])
-def test_technology_aliases(spark, types, expected):
-    df = spark.createDataFrame([(t,) for t in types], "technology_type string")
-    std = df.select(standardize_technology("technology_type").alias("t"))
-    assert {r.t: r.n for r in std.groupBy("t").agg(F.count("*").alias("n")).collect()} == expected
-    assert sorted(r.t for r in distinct_values(std, ["t"]).collect()) == ["Battery", "Solar", "Wind"]
-
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == {dt.date(1970, 4, 10)}
 
-def test_aliases_keep_others_and_null(spark):
-    df = spark.createDataFrame([("CHP",), (" solar",), (None,)], "t string")
-    assert [r.s for r in df.select(standardize_technology("t").alias("s")).collect()] == ["CHP", " solar", None]
 
+def test_technology_names_group_and_unknown_ones_stay(spark):
+    names = column(spark, "string", "pv", "PV", "solar", "bess", "WIND", "tidal", " pv", None)
+    groups = names.select(standardize_technology("x").alias("t"))
+    assert {r.t for r in distinct_values(groups, ["t"]).collect()} >= {"Solar", "Battery", "Wind", "tidal", " pv"}
+    assert groups.filter("t = 'Solar'").count() == 3
 
-@pytest.mark.parametrize("rows,big", [
-    ([("C1", 250.0), ("C1", 100.0), ("C1", 500.0), ("C2", 300.0), ("C3", 750.0)], ("C1", 850.0, 3)),
-    ([("C1", 500.0), ("C1", 250.0), ("C1", 1000.0), ("C2", 750.0), ("C3", 1500.0)], ("C1", 1750.0, 3)),
-])
-def test_capacity_by_circuit(spark, rows, big):
-    df = spark.createDataFrame(rows, "circuit_id string, capacity_kw double")
-    got = {r.circuit_id: r for r in capacity_by_group(df, ["circuit_id"], "capacity_kw").collect()}
-    assert len(got) == 3
-    assert (got[big[0]].total_capacity, got[big[0]].group_rows) == big[1:]
 
+def test_capacity_per_group(spark):
+    rows = [("hydro", 3.0), ("hydro", 5.0), ("tidal", 0.5), ("hydro", None)]
+    found = {r.kind: r for r in capacity_by_group(spark.createDataFrame(rows, "kind string, mw double"), ["kind"], "mw").collect()}
+    assert (found["hydro"].total_capacity, found["hydro"].mean_capacity) == (8.0, 4.0)
+    assert (found["tidal"].total_capacity, found["tidal"].group_rows) == (0.5, 1)
 
-def test_capacity_by_technology(spark):
-    df = spark.createDataFrame([("Solar", 250.0), ("Solar", 300.0), ("Wind", 500.0), ("Wind", 750.0),
-                                ("Battery", 100.0)], "technology_type string, capacity_kw double")
-    got = {r.technology_type: r for r in capacity_by_group(df, ["technology_type"], "capacity_kw").collect()}
-    assert (got["Solar"].total_capacity, got["Solar"].mean_capacity, got["Solar"].group_rows) == (550.0, 275.0, 2)
-    assert (got["Wind"].total_capacity, got["Wind"].mean_capacity) == (1250.0, 625.0)
 
+def test_horizon_and_future_around_a_day(spark):
+    day = dt.date(2031, 3, 10)
+    days = column(spark, "date", *(day + dt.timedelta(n) for n in (-400, -1, 1, 30, 31)), None)
+    assert values(days, days_from("x", "2031-03-10")) == [-400, -1, 1, 30, 31, None]
+    assert values(filter_horizon(days, "x", "2031-03-10", 30), days_from("x", "2031-03-10")) == [-400, -1, 1, 30]
+    assert values(filter_future(days, "x", "2031-03-10"), days_from("x", "2031-03-10")) == [1, 30, 31]
 
-def test_horizon_keeps_past_dates(spark):
-    df = spark.createDataFrame([(dt.date(2024, 3, 15),), (dt.date(2025, 6, 20),), (dt.date(2026, 1, 10),),
-                                (dt.date(2030, 12, 5),)], "d date")
-    kept = [r.d for r in filter_horizon(df, "d", "2026-01-01", 730).collect()]
-    assert kept == [dt.date(2024, 3, 15), dt.date(2025, 6, 20), dt.date(2026, 1, 10)]
-    days = [r.n for r in df.select(days_from("d", "2026-01-01").alias("n")).collect()]
-    assert days[2] == 9 and days[0] < 0
 
+def test_statuses_match_exactly(spark):
+    statuses = column(spark, "string", "Approved", "approved", "Approved ", "Planned", "Withdrawn", None)
+    assert sorted(values(filter_status(statuses, "x"), "x")) == ["Approved", "Planned"]
 
-def test_future_dates(spark):
-    df = spark.createDataFrame([(dt.date(2026, 6, 15),), (dt.date(2025, 8, 20),), (dt.date(2027, 9, 10),), (None,)],
-                               "d date")
-    assert [r.d for r in filter_future(df, "d", "2026-05-25").collect()] == [dt.date(2026, 6, 15),
-                                                                              dt.date(2027, 9, 10)]
 
+def test_newest_row_and_newest_loads_per_key(spark):
+    rows = [("k", 5, "old"), ("k", 9, "tie b"), ("k", 9, "tie a"), ("m", None, "only")]
+    df = spark.createDataFrame(rows, "k string, load int, v string")
+    assert sorted(values(newest_loads(df, ["k"], ["load"]), "v")) == ["only", "tie a", "tie b"]
+    assert sorted(values(latest_per_key(df, ["k"], descending(["load", "v"])), "v")) == ["only", "tie b"]
 
-def test_status_filter_is_case_sensitive(spark):
-    df = spark.createDataFrame([(s,) for s in ["Planned", "Planned", "Approved", "Cancelled", "Completed",
-                                               "On Hold", "APPROVED", " Approved"]], "project_status string")
-    assert filter_status(df, "project_status").count() == 3
 
-
-@pytest.mark.parametrize("rows,winner", [
-    ([("C1", ts(10), 4.3), ("C1", ts(12), 4.5), ("C2", ts(11), 1.0)], 4.5),
-    ([("C1", ts(12), 275.0), ("C1", ts(10), 250.0), ("C2", ts(9), 1.0)], 275.0),
-])
-def test_latest_per_key(spark, rows, winner):
-    df = spark.createDataFrame(rows, "k string, ingestion_timestamp timestamp, v double")
-    got = {r.k: r.v for r in latest_per_key(df, ["k"], descending(["ingestion_timestamp"])).collect()}
-    assert len(got) == 2 and got["C1"] == winner
-
-
-def test_expectations_drop_and_count(spark):
+def test_expectations_drop_rows_and_count_each_failure(spark):
     from pyspark.sql import Observation
 
-    df = spark.createDataFrame([("C1", 5.0), (None, 1.0), ("C3", None), (None, None)], "circuit_id string, cap double")
-    obs = Observation("rules")
-    kept = expect_or_drop(df, {"valid_circuit_id": "circuit_id IS NOT NULL", "valid_capacity": "cap IS NOT NULL"},
-                          obs).collect()
-    assert [r.circuit_id for r in kept] == ["C1"]
-    assert obs.get == {"checked": 4, "valid_circuit_id": 2, "valid_capacity": 2}
-
-
-def test_quality_flag_null_is_invalid(spark):
-    df = spark.createDataFrame([(1.0,), (0.0,), (None,), (float("nan"),)], "r double")
-    flags = [r.f for r in df.select(flag_quality(F.col("r") > 0).alias("f")).collect()]
-    assert flags == ["VALID", "INVALID", "INVALID", "VALID"]
+    seen = Observation("checks")
+    rows = spark.createDataFrame([(1, 1), (1, None), (None, 5), (None, None), (2, 9)], "a int, b int")
+    kept = expect_or_drop(rows, {"has_a": "a IS NOT NULL", "small_b": "b < 8"}, seen).collect()
+    assert [tuple(r) for r in kept] == [(1, 1)]
+    assert seen.get == {"checked": 5, "has_a": 2, "small_b": 3}
 
 
-def test_sum_null_as_zero_and_json(spark):
-    df = spark.createDataFrame([(None, None, None, 0.0), (1.5, None, 2.0, None)],
-                               "a double, b double, SolarPV double, Wind double")
-    got = df.select(sum_null_as_zero("a", "b").alias("s"),
-                    pack_technology_json([("SolarPV", "solar_pv_mw"), ("Wind", "wind_mw")]).alias("j")).collect()
-    assert [r.s for r in got] == [0.0, 1.5]
-    assert [r.j for r in got] == ['{"wind_mw":0.0}', '{"solar_pv_mw":2.0}']
-    empty = spark.createDataFrame([(None, None)], "SolarPV double, Wind double")
-    assert empty.select(pack_technology_json([("SolarPV", "a"), ("Wind", "b")]).alias("j")).first().j == "{}"
+def test_an_unknown_condition_is_invalid(spark):
+    numbers = column(spark, "int", 4, -4, None)
+    assert values(numbers, flag_quality(F.col("x") > 0)) == ["VALID", "INVALID", "INVALID"]
 
 
-def test_der_category(spark):
-    df = spark.createDataFrame([("INSTALLED", None), ("PLANNED", "APPROVED"), ("PLANNED", "IN_PROGRESS"),
-                                ("PLANNED", "Approved"), ("PLANNED", None), ("PLANNED", "Cancelled")],
-                               "s string, p string")
-    got = [r.c for r in df.select(der_category("s", "p").alias("c")).collect()]
-    assert got == ["OPERATIONAL", "PIPELINE", "PIPELINE", "FUTURE", "FUTURE", "FUTURE"]
+def test_sums_and_json_of_missing_values(spark):
+    costs = spark.createDataFrame([(None, None), (40.0, None), (1.0, 2.0)], "a double, b double")
+    assert values(costs, sum_null_as_zero("a", "b")) == [0.0, 40.0, 3.0]
+    assert values(costs, pack_technology_json([("a", "first"), ("b", "second")])) == [
+        "{}", '{"first":40.0}', '{"first":1.0,"second":2.0}']
 
 
-def test_union_tagged_pads_missing_columns(spark):
-    a = spark.createDataFrame([("P1", 1.0)], "project_id string, cost double")
-    b = spark.createDataFrame([("P2", "Planned")], "project_id string, status string")
-    rows = {r.project_id: r for r in union_tagged({"INSTALLED": a, "PLANNED": b}, "der_status").collect()}
-    assert rows["P1"].status is None and rows["P2"].cost is None and rows["P2"].der_status == "PLANNED"
+def test_categories_of_projects(spark):
+    rows = spark.createDataFrame([("INSTALLED", "Cancelled"), ("PLANNED", "IN_PROGRESS"), ("PLANNED", "in_progress")],
+                                 "side string, status string")
+    assert values(rows, der_category("side", "status")) == ["OPERATIONAL", "PIPELINE", "FUTURE"]

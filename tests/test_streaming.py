@@ -165,16 +165,15 @@ def test_stored_circuit_tables_match_sql(spark, odd_root):
     assert_matches_sql(publish.gold_circuit_stored(spark, odd_root), odd_root, gold_sql.GOLD_CIRCUIT_SQL)
 
 
-def test_publish_records_drop_counts_and_is_idempotent(spark, small_root):
+def test_publishing_again_replaces_the_tables(spark, small_root, odd_root):
     from feederline.plans import circuits_sql
     from feederline.streaming import publish
 
     layout = fresh_layout()
-    current, gold = publish.publish_circuits(spark, small_root, layout)
-    before = (current.versions(), gold.versions())
-    publish.publish_circuits(spark, small_root, layout)
-    assert (current.versions(), gold.versions()) == before
-    drops = spark.read.parquet(f"{layout.silver('circuits_one_shot_drop_counts')}/v={1:012d}")
+    publish.publish_circuits(spark, odd_root, layout)
+    silver = publish.publish_silver_circuits(spark, small_root, layout)
+    assert_matches_sql(spark.read.parquet(silver), small_root, circuits_sql.SILVER_CIRCUITS_SQL)
+    drops = spark.read.parquet(f"{layout.silver('circuits_one_shot_drop_counts')}/v={2:012d}")
     assert_matches_sql(drops.select("rule", "failed", "checked"), small_root, circuits_sql.CIRCUIT_DROP_COUNTS_SQL)
 
 
