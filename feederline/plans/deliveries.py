@@ -1,8 +1,8 @@
 """Checks and summaries of CSV deliveries loaded by header name.
 
-* ``column_mismatches`` - per column, how many source values the loaded
-  rows fail to reproduce, comparing the two as multisets (feed rows carry
-  no unique id, and repeated rows are legitimate).
+* ``column_mismatches`` - per column, by how many values the loaded rows
+  differ from the source's, comparing columns and whole rows as multisets
+  (feed rows carry no unique id, and repeated rows are legitimate).
 * ``drift_summary`` - for a load of deliveries whose columns changed over
   time, where each column was present and what type it was given.
 * ``source_file_summary`` - rows loaded from every delivery file.
@@ -27,12 +27,13 @@ def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def column_mismatches(source: DataFrame, loaded: DataFrame, columns: list[str]) -> DataFrame:
-    """(column, mismatches): source values per column missing from the loaded rows.
+    """(column, mismatches): how far the loaded rows are from being the source's.
 
     Values are counted per (column, value) on both sides - an aggregate
-    that combines map-side - and a column's mismatches are the source
-    counts the loaded side falls short of.  Zero for every column means
-    each column holds exactly the source's values.
+    that combines map-side - and a column's mismatches are the values that
+    either side has more often.  Whole rows are counted in the same way by
+    their hash, and a row that only one side has adds one to every column,
+    so swapped values show too.  Zero means exactly the source's rows.
     """
     def counted(df: DataFrame, name: str) -> DataFrame:
         long = _as_text(df, columns).unpivot([], columns, "column", "value")
@@ -41,11 +42,15 @@ def column_mismatches(source: DataFrame, loaded: DataFrame, columns: list[str])
                 .agg(F.count(F.lit(1)).alias(name)))
 
     both = counted(source, "expected").join(counted(loaded, "found"), ["column", "is_null", "value"], "full")
-    short = F.greatest(F.coalesce("expected", F.lit(0)) - F.coalesce("found", F.lit(0)), F.lit(0))
-    per_column = both.groupBy("column").agg(F.sum(short).cast("bigint").alias("mismatches"))
+    apart = F.abs(F.coalesce("expected", F.lit(0)) - F.coalesce("found", F.lit(0)))
+    per_column = both.groupBy("column").agg(F.sum(apart).cast("bigint").alias("mismatches"))
+    whole = [_as_text(df, columns).groupBy(F.xxhash64(*[F.struct(c) for c in columns], *[F.col(c).isNull() for c in columns])
+                                           .alias("row")).agg(F.count(F.lit(1)).alias(name))
+             for df, name in ((source, "expected"), (loaded, "found"))]
+    rows = whole[0].join(whole[1], "row", "full").agg(F.coalesce(F.sum(apart), F.lit(0))).first()[0]
     names = source.sparkSession.createDataFrame([(c,) for c in columns], "column string")
     return names.join(per_column, "column", "left").select(
-        "column", F.coalesce("mismatches", F.lit(0)).cast("bigint").alias("mismatches"))
+        "column", (F.coalesce("mismatches", F.lit(0)) + rows).cast("bigint").alias("mismatches"))
 
 
 def drift_summary(loaded: DataFrame, date_column: str = "ingestion_date") -> DataFrame:
