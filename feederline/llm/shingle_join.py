@@ -217,6 +217,9 @@ def similar_classes(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     # All these tables grow with the corpus, so they are joined by shuffles whatever their size.
     members = stored(banded.join(shared.where("members > 1").hint("merge"), "band").select("home", "id", "n").distinct(), "homes")
 
+    # The texts that share a home are taken out once; the steps below read no others.
+    wanted = members.select("id").distinct()
+    texts = stored(texts.join(wanted.hint("merge"), "id", "left_semi"), "home-texts")
     parts = members.groupBy("home").agg(F.ceil(F.greatest(
         F.count("*") / part_docs, F.sum("n") * 8 / part_bytes)).cast("int").alias("parts"))
     parts = parts.where("parts > 1")
