@@ -283,6 +283,18 @@ def interconnection_queue_aging(spark: SparkSession, root: str,
         is_open.alias("open"))
 
 
+def first_deliveries(layers: Layers, kind: str) -> DataFrame:
+    """First delivery date of each project in both utilities' ``kind`` feeds, as ``first_<kind>``."""
+    out = None
+    for name in (f"u1_{kind}_der", f"u2_{kind}_der"):
+        feed = FEEDS[name]
+        part = (layers.feed(name).filter(non_blank(feed.id_column))
+                .groupBy(F.lit(feed.utility_id).alias("utility_id"), F.col(feed.id_column).alias("project_id"))
+                .agg(F.min("ingestion_date").alias(f"first_{kind}")))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def project_graduation(spark: SparkSession, root: str) -> DataFrame:
     """Projects delivered both as planned and as installed, with days between first sightings.
 
@@ -290,18 +302,37 @@ def project_graduation(spark: SparkSession, root: str) -> DataFrame:
     join, so the join is one-to-one.
     """
     layers = Layers(spark, root)
+    out = first_deliveries(layers, "planned").join(first_deliveries(layers, "installed"), ["utility_id", "project_id"])
+    return out.withColumn("days_to_install", F.datediff("first_installed", "first_planned").cast("int"))
 
-    def first_seen(kind: str, name: str) -> DataFrame:
-        feed = layers.feed(name)
-        return (feed.filter(non_blank(FEEDS[name].id_column))
-                .groupBy(F.lit(FEEDS[name].utility_id).alias("utility_id"),
-                         F.col(FEEDS[name].id_column).alias("project_id"))
-                .agg(F.min("ingestion_date").alias(f"first_{kind}")))
 
-    planned = first_seen("planned", "u1_planned_der").unionByName(first_seen("planned", "u2_planned_der"))
-    installed = first_seen("installed", "u1_installed_der").unionByName(first_seen("installed", "u2_installed_der"))
-    out = planned.join(installed, ["utility_id", "project_id"])
-    return out.withColumn("days_to_install", F.datediff("first_installed", "first_planned").cast("int"))
+def time_to_installation(spark: SparkSession, root: str) -> DataFrame:
+    """Share of planned projects not yet installed after each number of days (a Kaplan-Meier estimate).
+
+    A project waits from its first planned delivery to its first installed
+    one.  One that was never installed has waited until the utility's last
+    installed delivery and counts as at risk until then.  Projects that were
+    installed when first planned are left out.  Projects are counted per
+    wait first, so the windows hold one row per distinct wait.
+    """
+    layers = Layers(spark, root)
+    ends = None
+    for name in ("u1_installed_der", "u2_installed_der"):
+        part = layers.feed(name).agg(F.max("ingestion_date").alias("last_delivery")).withColumn(
+            "utility_id", F.lit(FEEDS[name].utility_id))
+        ends = part if ends is None else ends.unionByName(part)
+    projects = (first_deliveries(layers, "planned")
+                .join(first_deliveries(layers, "installed"), ["utility_id", "project_id"], "left")
+                .filter(F.col("first_installed").isNull() | (F.col("first_installed") > F.col("first_planned")))
+                .join(F.broadcast(ends), "utility_id"))  # one row per utility
+    waits = projects.groupBy("utility_id", F.datediff(
+        F.coalesce("first_installed", "last_delivery"), "first_planned").alias("days")).agg(
+        F.count("first_installed").alias("installed"), F.count(F.lit(1)).alias("ended"))
+    by_wait = Window.partitionBy("utility_id")
+    at_risk = F.sum("ended").over(by_wait.orderBy(F.desc("days")))
+    steps = waits.withColumn("at_risk", at_risk).filter(F.col("installed") > 0)
+    left = F.product(1 - F.col("installed") / F.col("at_risk")).over(by_wait.orderBy("days"))
+    return steps.select("utility_id", "days", "at_risk", "installed", left.alias("share_not_installed"))
 
 
 def vanished_projects(spark: SparkSession, root: str) -> DataFrame:

@@ -188,6 +188,28 @@ SELECT utility_id, project_id, first_planned, first_installed,
 FROM fp JOIN fi USING (utility_id, project_id)
 """
 
+TIME_TO_INSTALLATION_SQL = """
+WITH p AS (SELECT '1' AS utility_id, ProjectID AS project_id, ingestion_date FROM u1_planned_der
+           UNION ALL SELECT '2', INTERCONNECTION_QUEUE_REQUEST_ID, ingestion_date FROM u2_planned_der),
+     i AS (SELECT '1' AS utility_id, ProjectID AS project_id, ingestion_date FROM u1_installed_der
+           UNION ALL SELECT '2', DER_ID, ingestion_date FROM u2_installed_der),
+     fp AS (SELECT utility_id, project_id, min(ingestion_date) AS planned FROM p
+            WHERE trim(project_id, ' ') <> '' GROUP BY ALL),
+     fi AS (SELECT utility_id, project_id, min(ingestion_date) AS installed FROM i GROUP BY ALL),
+     last AS (SELECT utility_id, max(ingestion_date) AS day FROM i GROUP BY ALL),
+     waits AS (SELECT utility_id, fi.installed IS NOT NULL AS done,
+                      date_diff('day', planned, coalesce(fi.installed, last.day)) AS days
+               FROM fp LEFT JOIN fi USING (utility_id, project_id) JOIN last USING (utility_id)
+               WHERE fi.installed IS NULL OR fi.installed > planned),
+     steps AS (SELECT utility_id, days, count(*) AS installed,
+                      (SELECT count(*) FROM waits w WHERE w.utility_id = d.utility_id AND w.days >= d.days) AS at_risk
+               FROM waits d WHERE done GROUP BY utility_id, days)
+SELECT utility_id, CAST(days AS INTEGER) AS days, at_risk, installed,
+       (SELECT product(1 - s.installed / s.at_risk) FROM steps s
+        WHERE s.utility_id = steps.utility_id AND s.days <= steps.days) AS share_not_installed
+FROM steps
+"""
+
 VANISHED_PROJECTS_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS feed, {FEEDS[name].id_column} AS project_id, max(ingestion_date) AS last_seen,
                (SELECT max(ingestion_date) FROM {name}) AS feed_latest

@@ -21,6 +21,7 @@ CASES = [
     (history.status_transitions, S.STATUS_TRANSITIONS_SQL),
     (history.rating_revisions, S.RATING_REVISIONS_SQL),
     (history.project_graduation, S.PROJECT_GRADUATION_SQL),
+    (history.time_to_installation, S.TIME_TO_INSTALLATION_SQL),
     (history.project_change_history, S.PROJECT_CHANGE_HISTORY_SQL),
     (history.der_penetration_trend, S.DER_PENETRATION_TREND_SQL),
     (history.interconnection_queue_aging, S.INTERCONNECTION_QUEUE_AGING_SQL),
