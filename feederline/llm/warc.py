@@ -26,6 +26,7 @@ from feederline.sources.storage import new_run_folder
 
 DICTIONARY_MAGIC = 0x184D2A5D
 ARCHIVE_BYTES = 64 << 20
+MAX_READERS = 20_000
 SAMPLE_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 _CHUNK = 128 << 10
@@ -233,10 +234,15 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """A row per record of the archives that ``write_archives`` listed; a revisit has no payload."""
+    """A row per record of the archives that ``write_archives`` listed; a revisit has no payload.
+
+    The list is short and each archive long, so the number of tasks is set here: left to itself, Spark
+    would join the few bytes of the list into one task.
+    """
+    tasks = min(MAX_READERS, max(1, archives.count()))
     schema = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long, payload binary")
-    return archives.repartition("path").mapInArrow(_read_archives(_uri(folder)), schema)
+    return archives.repartition(tasks).mapInArrow(_read_archives(_uri(folder)), schema)
 
 
 def archive_folder(spark: SparkSession) -> str:
