@@ -4,6 +4,8 @@ import datetime as dt
 
 from feederline.plans.deliveries import column_mismatches
 from feederline.sources.csv_deliveries import list_files, read_csv_deliveries
+from feederline.streaming.ingest import ingest_feed, read_bronze
+from feederline.streaming.layout import StoreLayout
 
 
 def test_columns_bind_by_name_and_types_lose_nothing(spark, tmp_path):
@@ -26,3 +28,27 @@ def test_swapped_values_and_double_loads_are_mismatches(spark):
     assert mismatches((None, 3), ("y", 2), ("x", 1)) == {"a": 0, "b": 0}
     assert min(mismatches(("x", 2), ("y", 1), (None, 3)).values()) > 0
     assert min(mismatches(*[("x", 1), ("y", 2), (None, 3)] * 2).values()) > 0
+
+
+def test_csv_stream_binds_names_and_sets_broken_files_aside(spark, tmp_path):
+    """Deliveries made up for the test: reordered, with an added column, and without the id column."""
+    layout, landing = StoreLayout(str(tmp_path / "store")), tmp_path / "landing"
+    landing.mkdir()
+
+    def load():
+        ingest_feed(spark, "u2_circuits", str(landing), layout, fmt="csv")
+        rows = read_bronze(spark, layout, "u2_circuits").select("Master_CDF", "feeder_max_hc").collect()
+        return sorted((r[0], r[1]) for r in rows)
+
+    (landing / "a.csv").write_text("Master_CDF,feeder_max_hc\n 007_01,1.5\n")
+    (landing / "b.csv").write_text("feeder_max_hc,Master_CDF\n2.5,008_01\n")
+    (landing / "broken.csv").write_text("feeder_max_hc,color\n9.5,red\n")
+    assert load() == [(" 007_01", 1.5), ("008_01", 2.5)]
+    aside = spark.read.parquet(layout.quarantine("u2_circuits_files"))
+    assert [r.source_file.rpartition("/")[2] for r in aside.collect()] == ["broken.csv"]
+
+    (landing / "c.csv").write_text("Master_CDF,feeder_max_hc,remark\n009_01,3.5,new\n")
+    expected = [(" 007_01", 1.5), ("008_01", 2.5), ("009_01", 3.5)]
+    assert load() == load() == expected
+    stored = spark.read.option("mergeSchema", "true").parquet(layout.bronze("u2_circuits"))
+    assert [r.remark for r in stored.filter("remark is not null").collect()] == ["new"]
