@@ -1,10 +1,11 @@
 """Queue-order admission of planned projects against circuit hosting capacity.
 
 Admission is a first-fit pass: projects are taken in queue order and each
-is admitted when its rating fits what is left, which then shrinks.  Every
-decision depends on all earlier ones on the same circuit, so a circuit's
-projects are necessarily visited in order by one task.  The plan keeps that
-pass cheap and bounded in memory:
+is admitted when its rating fits what is left, which then shrinks.  Where a
+circuit has room for all its projects, a running sum says what is left.  On
+the other circuits every decision depends on all earlier ones, so a
+circuit's projects are necessarily visited in order by one task.  The plan
+keeps that pass cheap and bounded in memory:
 
 * a JVM window numbers each circuit's projects in queue order; its output
   is hash-partitioned by circuit and sorted by (circuit, queue order),
@@ -67,8 +68,12 @@ def admit_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "admitted": admitted, "remaining_after": after})
 
 
-def queue_headroom_allocation_df(current: DataFrame, planned: DataFrame) -> DataFrame:
-    """Admit each circuit's planned projects in queue order while they fit."""
+def split_by_headroom(current: DataFrame, planned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queued projects of circuits with room for all of them, and those of the other circuits.
+
+    Both carry ``queue_order`` and ``asked``, the capacity asked for up to the project.  A circuit
+    whose projects fill it almost exactly is among the others, so rounding decides nothing here.
+    """
     keys = ["utility_id", "circuit_id"]
     circuits = (current.filter(is_valid_number("max_hosting_capacity_mw") & (F.col("max_hosting_capacity_mw") > 0))
                 .select(*keys, F.col("max_hosting_capacity_mw").alias("capacity")))
@@ -78,9 +83,22 @@ def queue_headroom_allocation_df(current: DataFrame, planned: DataFrame) -> Data
     w = Window.partitionBy(*keys).orderBy(F.col("queue_position").asc_nulls_last(),
                                           F.col("planned_installation_date").asc_nulls_last(),
                                           F.col("project_id").asc())
-    numbered = queued.withColumn("queue_order", F.row_number().over(w)).select(
-        *keys, "project_id", "queue_order", "nameplate_rating_mw", "capacity")
-    return numbered.mapInPandas(admit_in_order, ALLOCATION_SCHEMA)
+    rating = F.sum("nameplate_rating_mw")
+    numbered = queued.select(
+        *keys, "project_id", F.row_number().over(w).alias("queue_order"), "nameplate_rating_mw", "capacity",
+        rating.over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("asked"),
+        rating.over(Window.partitionBy(*keys)).alias("asked_in_all"))
+    all_fit = F.col("asked_in_all") <= F.col("capacity") * (1 - 1e-9)
+    return numbered.filter(all_fit).drop("asked_in_all"), numbered.filter(~all_fit).drop("asked_in_all")
+
+
+def queue_headroom_allocation_df(current: DataFrame, planned: DataFrame) -> DataFrame:
+    """Admit each circuit's planned projects in queue order while they fit."""
+    roomy, contested = split_by_headroom(current, planned)
+    admitted = roomy.select("utility_id", "circuit_id", "project_id", "queue_order", F.lit(True).alias("admitted"),
+                            (F.col("capacity") - F.col("asked")).alias("remaining_after"))
+    return admitted.unionByName(contested.sortWithinPartitions("utility_id", "circuit_id", "queue_order")
+                                .mapInPandas(admit_in_order, ALLOCATION_SCHEMA))
 
 
 def queue_headroom_allocation(spark: SparkSession, root: str) -> DataFrame:
