@@ -29,6 +29,11 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 """
 
+# Utility 1's delivery of 2026-06-01 is taken back.
+_WITHOUT_DELIVERY = ", ".join(
+    f"{name} AS (SELECT * FROM {name} WHERE ingestion_date <> DATE '2026-06-01')"
+    for name, f in FEEDS.items() if f.utility_id == "1")
+
 MONTHLY_REFRESH_SQL = f"""
 WITH c AS ({_REFRESHED_CIRCUITS}),
      i AS (SELECT utility_id, circuit_id, count(*) AS n FROM ({SILVER_INSTALLED_DER_SQL})
@@ -43,3 +48,5 @@ FROM c
 LEFT JOIN i ON i.utility_id = c.utility_id AND i.circuit_id = c.circuit_id
 LEFT JOIN p ON p.utility_id = c.utility_id AND p.circuit_id = c.circuit_id
 """
+
+RETRACT_DELIVERY_SQL = f"WITH {_WITHOUT_DELIVERY} SELECT * FROM ({MONTHLY_REFRESH_SQL})"
