@@ -1,8 +1,8 @@
 """Language identification with character language models.
 
 Each language has an interpolated Kneser-Ney model of character n-grams. Texts are compared by their
-cross-entropy per character; the lowest wins. A text is rejected when even the best model finds it
-more surprising than almost any text of that language, so other languages and noise go.
+cross-entropy per character; the lowest wins. A text is rejected when even the best models of its parts
+find it more surprising than almost any text of its language, so other languages and noise go.
 
 A model needs only so much text: it is fitted on a bounded number of documents per language. The
 n-grams of all languages lie in one sorted array of hashes with a row of log-probabilities each, so
@@ -25,6 +25,8 @@ from feederline.llm.words import mix
 ORDER = 4
 UNKNOWN = "und"
 _SLICE_CHARS = 1 << 18
+_BEGINNINGS = (8, 32, 128)
+_PART = 64
 _GAP = np.uint32(32)
 _POWERS = [np.uint64(pow(0x9E3779B97F4A7C15, n, 1 << 64)) for n in range(16)]
 
@@ -71,10 +73,15 @@ def grams(codes: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray:
     return mix(out + np.uint64(order))
 
 
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, np.concatenate([[0], ends[:-1]]), axis=0, dtype=np.float64)
+
+
 class CharModels(NamedTuple):
     """Per order, from 1: sorted n-gram hashes and one row of natural log-probabilities for each.
 
     ``missing[n]`` has the log weights of the shorter n-gram where an n-gram's context is known.
+    ``limits`` has a row for each language; see ``_limits``.
     """
 
     languages: list[str]
@@ -85,8 +92,8 @@ class CharModels(NamedTuple):
     floor: float
     limits: np.ndarray
 
-    def entropies(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Mean negative log-probability per character of each text (rows) in each language."""
+    def costs(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Negative log-probability of each character (rows) in each language."""
         order = len(self.hashes)
         out = np.zeros((len(codes), len(self.languages)), np.float32)
         left = np.arange(len(codes))
@@ -108,8 +115,11 @@ class CharModels(NamedTuple):
             at = np.minimum(np.searchsorted(self.contexts[n - 1], here), len(self.contexts[n - 1]) - 1)
             hit = self.contexts[n - 1][at] == here
             out[left[hit]] += self.weights[n - 1][at[hit]]
-        starts = np.concatenate([[0], ends[:-1]])
-        return -np.add.reduceat(out, starts, axis=0, dtype=np.float64) / np.diff(ends, prepend=0)[:, None]
+        return -out
+
+    def entropies(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Mean cost per character of each text (rows) in each language."""
+        return _sums(self.costs(codes, ends), ends) / np.diff(ends, prepend=0)[:, None]
 
 
 def _count_table(texts: list[str], order: int):
@@ -149,14 +159,41 @@ def _kneser_ney(texts: list[str], order: int) -> tuple[list[dict], list[dict], f
     return probabilities, weights, weights[0][0] / size
 
 
-def fit(samples: dict[str, list[str]], order: int = ORDER, tolerance: float = 0.75, seed: int = 0) -> CharModels:
-    """Models of the languages from sample texts; a fifth of them calibrates the rejection.
+def _limits(models: CharModels, language: int, texts: list[str], margin: float) -> tuple[float, float]:
+    """Highest accepted cross-entropy of a long text, and what a text of one character may have on top.
 
-    The scale runs from the cross-entropy of the calibration texts to that of the same texts with their
-    characters shuffled. A text is rejected when it lies beyond ``tolerance`` of the way to noise.
+    The allowance falls with the root of the length, and is measured on the beginnings of the texts.
+    Quantiles, not extremes, so that a few texts with a wrong label don't let their language in.
+    """
+    found, sizes = [], []
+    for _, codes, ends in characters([t[:n] for n in (None, *_BEGINNINGS) for t in texts]):
+        found.append(models.entropies(codes, ends)[:, language])
+        sizes.append(np.diff(ends, prepend=0))
+    found, sizes = np.concatenate(found), np.concatenate(sizes)
+    whole = np.arange(len(found)) < len(texts)
+    longer = whole & (sizes >= np.median(sizes[whole]))
+    excess = (found - np.median(found[longer])) * np.sqrt(sizes)
+    low, middle, high = np.quantile(excess[sizes > 1] if (sizes > 1).any() else excess, (0.25, 0.5, 0.75))
+    # the fewer texts, the less they show how texts differ
+    return np.quantile(found[longer], 0.95) + margin * (1 + 1 / np.sqrt(longer.sum())), max(0.0, middle + 3 * (high - low))
+
+
+def fit(samples: dict[str, list[str]], order: int = ORDER, margin: float = 0.3) -> CharModels:
+    """Models of the languages from sample texts; a fifth of them is held out and calibrates the rejection.
+
+    A text is rejected when its cross-entropy is more than ``margin`` over a high quantile of that of the
+    held-out texts; short texts, whose mean varies more, may have more. A language of less than five
+    texts holds out a fifth of their words instead.
     """
+    held_out, learned = {}, {}
+    for name, texts in samples.items():
+        if len(texts) < 5:
+            found = " ".join(texts).split()
+            size = -(-len(found) // 5)
+            texts = [" ".join(found[i : i + size]) for i in range(0, len(found), size)]
+        held_out[name], learned[name] = texts[: max(1, len(texts) // 5)], texts[len(texts) // 5 :]
     languages = sorted(samples)
-    parts = {name: _kneser_ney(texts[len(texts) // 5 :] or texts, order) for name, texts in samples.items()}
+    parts = {name: _kneser_ney(texts, order) for name, texts in learned.items()}
     hashes, logs, contexts, weights = [], [], [], []
     floor = min(p[2] for p in parts.values())
     for n in range(order):
@@ -169,15 +206,9 @@ def fit(samples: dict[str, list[str]], order: int = ORDER, tolerance: float = 0.
                                      for x in languages], axis=1)).astype(np.float32))
         weights.append(np.log(np.stack([np.array([max(1e-6, parts[x][1][n].get(h, 1.0)) for h in known.tolist()])
                                         for x in languages], axis=1)).astype(np.float32))
-    models = CharModels(languages, hashes, logs, contexts, weights, float(np.log(floor)), np.zeros(len(languages)))
-    random = np.random.default_rng(seed)
+    models = CharModels(languages, hashes, logs, contexts, weights, float(np.log(floor)), np.zeros((len(languages), 2)))
     for k, name in enumerate(languages):
-        real, noise = [], []
-        for _, codes, ends in characters(samples[name][: max(1, len(samples[name]) // 5)]):
-            real.append(models.entropies(codes, ends)[:, k])
-            noise.append(models.entropies(random.permutation(codes), ends)[:, k])
-        middle = np.median(np.concatenate(real))
-        models.limits[k] = middle + tolerance * max(0.5, np.median(np.concatenate(noise)) - middle)
+        models.limits[k] = _limits(models, k, held_out[name], margin)
     return models
 
 
@@ -186,15 +217,22 @@ def _judge(models: CharModels, texts: list[str | None]) -> tuple[list[str], np.n
     names, found = [], [(np.zeros(0), np.zeros(0), np.zeros(0, bool))]
     for _, codes, ends in characters(texts):
         sizes = np.diff(ends, prepend=0)
-        costs = models.entropies(codes, ends)
+        single = models.costs(codes, ends)
+        costs = _sums(single, ends) / sizes[:, None]
         best = costs.argmin(axis=1)
         lowest = costs[np.arange(len(best)), best]
         # characters depend on each other: a text says as much as a tenth of its length
         share = np.exp(-(costs - lowest[:, None]) * np.maximum(1, sizes / 10)[:, None])
-        limit = models.limits[best] + 4 / np.sqrt(sizes)  # few characters say little
+        # a text in several of the languages is no stranger: each part counts in the language that suits it best
+        parts = -(-sizes // _PART)
+        last = np.cumsum(parts)
+        number = np.arange(last[-1]) - np.repeat(last - parts, parts)
+        cuts = np.minimum(np.repeat(ends - sizes, parts) + (number + 1) * _PART, np.repeat(ends, parts))
+        mixed = _sums(_sums(single, cuts).min(axis=1), last) / sizes
+        limit = models.limits[best, 0] + models.limits[best, 1] / np.sqrt(sizes)
         none = sizes <= 1
         names += [UNKNOWN if n else models.languages[b] for n, b in zip(none, best)]
-        found.append((np.where(none, 0.0, 1 / share.sum(axis=1)), np.where(none, 0.0, lowest), ~none & (lowest <= limit)))
+        found.append((np.where(none, 0.0, 1 / share.sum(axis=1)), np.where(none, 0.0, lowest), ~none & (mixed <= limit)))
     return names, *(np.concatenate(x) for x in zip(*found))
 
 
