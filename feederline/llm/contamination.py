@@ -9,12 +9,15 @@ words cost nothing. Most passages hold too few of the other terms to reach the t
 block; the blocks that remain are scored exactly, and matches over the threshold are verified by
 comparing words with the item's question and its answer.
 
-The index is broadcast; benchmarks are small, and one of over ``MAX_ITEMS`` items is refused.
+The index is broadcast. A benchmark of more than ``INDEX_ITEMS`` items gets several indexes of about that
+size, and every text is searched with each; they weigh terms by the whole benchmark, so the matches are
+those of a single index.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from feederline.llm.words import mix, words
 
-MAX_ITEMS = 100_000
+INDEX_ITEMS = 100_000
 BLOCK_ITEMS, MAX_BLOCKS = 8, 256
 COMMON_SHARE = 0.3
 ANSWER_PART = 0.25
@@ -40,21 +43,43 @@ class Item(NamedTuple):
     answer: np.ndarray
 
 
+class Totals(NamedTuple):
+    """What an item's weights depend on besides the item: terms and how many items hold each, and lengths."""
+
+    terms: np.ndarray
+    held: np.ndarray
+    items: int
+    words: int
+    longest: int
+
+
+def _totals(items: list[Item], before: Totals | None = None) -> Totals:
+    """Totals of the items, added to those ``before``."""
+    before = before or Totals(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, 0, 0)
+    sizes = [len(item.question) + len(item.answer) for item in items]
+    found = [np.unique(np.concatenate([item.question, item.answer])) for item in items]
+    terms, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+    merged, place = np.unique(np.concatenate([before.terms, terms]), return_inverse=True)
+    held = np.bincount(place, np.concatenate([before.held, counts]), len(merged)).astype(np.int64)
+    return Totals(merged, held, before.items + len(items), before.words + sum(sizes), max([before.longest, *sizes]))
+
+
 class BenchmarkIndex:
     """Postings of terms with weights per item, and their maxima per block of items."""
 
-    def __init__(self, items: list[Item]):
+    def __init__(self, items: list[Item], totals: Totals):
         self.items = items
         bags = [np.concatenate([item.question, item.answer]) for item in items]
-        self.stride = max(map(len, bags))
+        self.stride = totals.longest
         counted = [np.unique(bag, return_counts=True) for bag in bags]
         terms = np.concatenate([t for t, _ in counted])
         times = np.concatenate([n for _, n in counted]).astype(float)
         owner = np.repeat(np.arange(len(items)), [len(t) for t, _ in counted])
         self.terms, place, held = np.unique(terms, return_inverse=True, return_counts=True)
         lengths = np.array([len(bag) for bag in bags], float)
-        rarity = np.log(1 + (len(items) - held + 0.5) / (held + 0.5))[place]
-        weight = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * (lengths / lengths.mean())[owner]))
+        everywhere = totals.held[np.searchsorted(totals.terms, self.terms)]
+        rarity = np.log(1 + (totals.items - everywhere + 0.5) / (everywhere + 0.5))[place]
+        weight = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * (lengths * totals.items / totals.words)[owner]))
         weight /= np.bincount(owner, weight)[owner]
 
         order = np.argsort(place, kind="stable")
@@ -127,27 +152,37 @@ def overlap(part: np.ndarray, passage: np.ndarray, size: int) -> float:
     return float(np.isin(_runs(part, size), _runs(passage, size)).mean()) if len(passage) >= size else 0.0
 
 
-def build_index(benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text",
-                answer_column: str | None = None) -> BenchmarkIndex | None:
-    """An index of the items; without an answer column an item's last quarter stands for its answer.
+def build_indexes(benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text",
+                  answer_column: str | None = None, index_items: int = INDEX_ITEMS) -> Iterator[BenchmarkIndex]:
+    """Indexes of about ``index_items`` items each, which together hold all items.
 
-    Items without words are left out; None when nothing is left.
+    Without an answer column an item's last quarter stands for its answer. Items without words are left
+    out; there is no index when nothing is left.
     """
     columns = [id_column, text_column, *([answer_column] if answer_column else [])]
-    rows = benchmark.select(*columns).orderBy(*columns).limit(MAX_ITEMS + 1).toArrow()
-    if len(rows) > MAX_ITEMS:
-        raise ValueError(f"a benchmark may have at most {MAX_ITEMS} items")
+    blocks = max(1, -(-benchmark.count() // index_items))
 
     def split(column) -> list[np.ndarray]:
         return [p.hashes[a:b] for p in words(pc.utf8_lower(column.combine_chunks())) for a, b in zip(p.first[:-1], p.first[1:])]
 
-    texts = split(rows[1])
-    if answer_column:
-        parts = list(zip(texts, split(rows[2])))
-    else:
-        parts = [(t[: len(t) - int(len(t) * ANSWER_PART)], t[len(t) - int(len(t) * ANSWER_PART) :]) for t in texts]
-    items = [Item(i, *part) for i, part in zip(rows[0].to_pylist(), parts) if len(part[0]) + len(part[1])]
-    return BenchmarkIndex(items) if items else None
+    def read(block: int) -> list[Item]:
+        mine = F.pmod(F.xxhash64(*columns), F.lit(blocks)) == block
+        rows = benchmark.select(*columns).where(mine).orderBy(*columns).toArrow()  # about index_items rows
+        texts = split(rows[1])
+        if answer_column:
+            parts = list(zip(texts, split(rows[2])))
+        else:
+            parts = [(t[: len(t) - int(len(t) * ANSWER_PART)], t[len(t) - int(len(t) * ANSWER_PART) :]) for t in texts]
+        return [Item(i, *part) for i, part in zip(rows[0].to_pylist(), parts) if len(part[0]) + len(part[1])]
+
+    totals = None
+    for block in range(blocks):
+        items = read(block)
+        totals = _totals(items, totals)
+    for block in range(blocks):
+        items = items if blocks == 1 else read(block)
+        if items:
+            yield BenchmarkIndex(items, totals)
 
 
 def _search(index: BenchmarkIndex, texts: pa.Array, threshold: float, question_share: float,
@@ -166,7 +201,7 @@ def _search(index: BenchmarkIndex, texts: pa.Array, threshold: float, question_s
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, question_share: float = 0.6,
                        answer_share: float = 0.5, id_column: str = "doc_id", text_column: str = "text",
-                       item_column: str = "item_id") -> DataFrame:
+                       item_column: str = "item_id", index_items: int = INDEX_ITEMS) -> DataFrame:
     """A row for each document and benchmark item that the document contains.
 
     ``score`` is the best passage's share of the item's own BM25 score; the passage also has at least
@@ -174,35 +209,49 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
     doesn't matter. Null and empty texts contain nothing, and neither does any text when the benchmark
     is empty. Rows that repeat an id are reported together. Other columns are not read.
     """
-    index = build_index(benchmark, item_column)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-
-    def search(batches):
-        for batch in batches:
-            found = list(_search(shared.value, batch.column(1), threshold, question_share, answer_share)) if shared.value else []
-            rows, *rest = zip(*found) if found else [[]] * 5
-            kinds = (pa.int64(), pa.float64(), pa.float64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, rest, kinds)],
-                                             ["id", "item", "score", "question_overlap", "answer_overlap"])
-
     kind = docs.schema[id_column].dataType.simpleString()
-    found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        search, f"id {kind}, item long, score double, question_overlap double, answer_overlap double")
+    schema = f"id {kind}, item long, score double, question_overlap double, answer_overlap double"
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+
+    def search_with(shared):
+        def search(batches):
+            for batch in batches:
+                found = list(_search(shared.value, batch.column(1), threshold, question_share, answer_share))
+                rows, *rest = zip(*found) if found else [[]] * 5
+                kinds = (pa.int64(), pa.float64(), pa.float64(), pa.float64())
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, rest, kinds)],
+                                                 ["id", "item", "score", "question_overlap", "answer_overlap"])
+
+        return search
+
+    context = docs.sparkSession.sparkContext
+    found = [texts.mapInArrow(search_with(context.broadcast(index)), schema)
+             for index in build_indexes(benchmark, item_column, index_items=index_items)]
+    found = reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)
     return found.groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column)).agg(
         *[F.max(c).alias(c) for c in ("score", "question_overlap", "answer_overlap")])
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, question_share: float = 0.6,
-                        answer_share: float = 0.5, text_column: str = "text", item_column: str = "item_id") -> DataFrame:
+                        answer_share: float = 0.5, text_column: str = "text", item_column: str = "item_id",
+                        index_items: int = INDEX_ITEMS) -> DataFrame:
     """``docs`` without the rows whose text contains a benchmark item; see ``find_contamination``."""
-    shared = docs.sparkSession.sparkContext.broadcast(build_index(benchmark, item_column))
-    place = docs.columns.index(text_column)
-
-    def clean(batches):
-        for batch in batches:
-            keep = np.ones(batch.num_rows, bool)
-            if shared.value:
-                keep[[row for row, *_ in _search(shared.value, batch.column(place), threshold, question_share, answer_share)]] = False
-            yield batch.filter(pa.array(keep))
-
-    return docs.mapInArrow(clean, docs.schema)
+    context = docs.sparkSession.sparkContext
+    shared = [context.broadcast(index) for index in build_indexes(benchmark, item_column, index_items=index_items)]
+
+    def part(index, place: int, contaminated: bool):
+        def choose(batches):
+            for batch in batches:
+                found = np.zeros(batch.num_rows, bool)
+                found[[row for row, *_ in _search(index.value, batch.column(place), threshold, question_share, answer_share)]] = True
+                yield batch.filter(pa.array(found == contaminated))
+
+        return choose
+
+    if len(shared) < 2:
+        return docs.mapInArrow(part(shared[0], docs.columns.index(text_column), False), docs.schema) if shared else docs
+    # a worker holds one index at a time: each search names the texts to drop by their digest
+    texts = docs.select(F.col(text_column).alias("text"))
+    found = reduce(DataFrame.unionAll, [texts.mapInArrow(part(index, 0, True), "text string") for index in shared])
+    dropped = found.select(F.sha2("text", 256).alias("_digest")).distinct()
+    return docs.join(dropped, F.sha2(F.col(text_column), 256) == F.col("_digest"), "left_anti")

@@ -83,3 +83,19 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     kept = contamination.remove_contaminated(docs, benchmark)
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, _ in clean]
     assert contamination.find_contamination(docs, benchmark.where("item_id > 45")).count() == 0
+
+
+def test_large_benchmarks_are_searched_in_several_indexes(spark):
+    rng = random.Random(12)
+    items = [(i, prose(rng, rng.randrange(15, 60), 3000)) for i in range(90)]
+    texts = [f"{prose(rng, 100, 3000)} {items[i][1] if i % 2 else ''} {prose(rng, 80, 3000)}" for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (100, None), (101, texts[1])], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def found(index_items):
+        return {(r.doc_id, r.item_id): (round(r.score, 9), r.question_overlap, r.answer_overlap) for r in
+                contamination.find_contamination(docs, benchmark, index_items=index_items).collect()}
+
+    assert found(20) == found(1000) and {(i, i) for i in range(1, 60, 2)} | {(101, 1)} <= set(found(20))
+    kept = contamination.remove_contaminated(docs, benchmark, index_items=20)
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 60, 2), 100]
