@@ -5,10 +5,10 @@ base64) gives the alphabet for three tests of the hypothesis that its symbols ar
 chi-squared test of uniform use, a runs test of low and high symbols, and the correlation of
 neighbours. Fisher's method combines their p-values.
 
-Random strings have p-values spread evenly from 0 to 1; identifiers and paths crowd near 0. For each
-encoding and length class the threshold is the lowest that keeps the estimated share of non-random
-strings among the accepted ones under ``false_share``. Short strings, which the tests tell apart
-less well, thus get a stricter threshold than long ones.
+Random strings have p-values spread evenly from 0 to 1; identifiers and paths crowd near 0. Every
+encoding and length class starts from the same low threshold, so a lone secret is found as surely as
+one of many. The threshold rises only where the p-values clearly show more than ``false_share`` of
+non-random strings among the accepted ones.
 
 Everything is built-in SQL functions over one row per document.
 """
@@ -31,7 +31,7 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 _STEPS_PER_DECADE = 4
-_LOWEST = 12 * _STEPS_PER_DECADE
+_START = 3 * _STEPS_PER_DECADE
 
 
 def let(value: Column, use) -> Column:
@@ -103,19 +103,29 @@ def randomness(token: Column, kind: Column) -> Column:
 
 def _thresholds(candidates: DataFrame, false_share: float) -> dict[str, float]:
     """Lowest accepted p-value of each family, from counts of p-values on a logarithmic grid."""
-    step = F.least(F.lit(_LOWEST), F.floor(-F.log10(F.greatest("p", F.lit(1e-300))) * _STEPS_PER_DECADE))
-    counts = candidates.groupBy("family").agg(F.sum(F.when(F.col("p") > 0.5, 2).otherwise(0)).alias("random"),
-                                              F.count("*").alias("n"))
-    steps = candidates.groupBy("family", step.cast("int").alias("step")).count()
-    random = {row["family"]: row["random"] for row in counts.collect()}  # one row per encoding and length class
-    found = dict.fromkeys(random, 2.0)
-    seen = dict.fromkeys(random, 0)
-    for row in sorted(steps.collect(), key=lambda r: r["step"]):  # at most _LOWEST rows for each family
-        seen[row["family"]] += row["count"]
-        lowest = 10 ** (-(row["step"] + 1) / _STEPS_PER_DECADE) if row["step"] < _LOWEST else 0.0
-        if random[row["family"]] * (1 - lowest) >= (1 - false_share) * seen[row["family"]]:
-            found[row["family"]] = lowest
-    return found
+    step = F.least(F.lit(_START), F.floor(-F.log10(F.greatest("p", F.lit(1e-300))) * _STEPS_PER_DECADE))
+    seen: dict[str, list[int]] = {}
+    for row in candidates.groupBy("family", step.cast("int").alias("step")).count().collect():  # few steps for each family
+        seen.setdefault(row["family"], [0] * (_START + 1))[row["step"]] = row["count"]
+    return {family: _threshold(counts, false_share) for family, counts in seen.items()}
+
+
+def _threshold(seen: list[int], false_share: float) -> float:
+    """Threshold of a family with ``seen`` p-values in each step of the grid, the last for all lower ones.
+
+    Random p-values are even above any threshold. It rises past those in excess: more than ``false_share``
+    of all, and three deviations more than chance puts there.
+    """
+    edges = [10 ** (-step / _STEPS_PER_DECADE) for step in range(_START + 1)]
+    at = step = _START
+    while step > 1:
+        step -= 1
+        total, low = sum(seen[:at]), sum(seen[step:at])
+        share = (edges[step] - edges[at]) / (1 - edges[at])
+        excess = low - total * share
+        if excess > max(false_share * total, 1 + 3 * (total * share * (1 - share)) ** 0.5):
+            at = step
+    return edges[at]
 
 
 def _joined(spans: Column) -> Column:
