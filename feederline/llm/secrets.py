@@ -1,9 +1,9 @@
 """Secrets in texts: known forms by pattern, and random strings by a battery of randomness tests.
 
-A candidate is a long run of encoding characters that isn't plain words. Its encoding (hex, base32 or
-base64) gives the alphabet for three tests of the hypothesis that its symbols are drawn at random: a
-chi-squared test of uniform use, a runs test of low and high symbols, and the correlation of
-neighbours. Fisher's method combines their p-values.
+A candidate is a long run of encoding characters that isn't plain words. Its encoding (hex, base32,
+base36 or base64) gives the alphabet for four tests of the hypothesis that its symbols are drawn at
+random: a chi-squared test of uniform use, a runs test of low and high symbols, the correlation of
+neighbours, and the share of common letters, of which words have many. Fisher's method combines their p-values.
 
 Random strings have p-values spread evenly from 0 to 1; identifiers and paths crowd near 0. Every
 encoding and length class starts from the same low threshold, so a lone secret is found as surely as
@@ -28,8 +28,11 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower32": "abcdefghijklmnopqrstuvwxyz234567",
+    "base36": "abcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+COMMON_LETTERS = "etaoinsrhldu"
 _STEPS_PER_DECADE = 4
 _START = 3 * _STEPS_PER_DECADE
 
@@ -64,13 +67,16 @@ def _upper_tail(z: Column) -> Column:
 def encoding(token: Column) -> Column:
     """The encoding whose alphabet a token uses, or null for words and other text."""
     mixed = token.rlike("[0-9]") & token.rlike("[A-Z]") & token.rlike("[a-z]")
-    return (F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$") & token.rlike("[0-9]"), "hex")
-            .when(token.rlike("^[A-Z2-7]+=*$") & token.rlike("[2-7]"), "base32").when(mixed, "base64"))
+    dashed = token.rlike("^([0-9a-f-]+|[0-9A-F-]+)$") & token.rlike("[0-9]") & token.rlike("[A-Fa-f]")
+    return (F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$") & token.rlike("[0-9]") | dashed, "hex")
+            .when(token.rlike("^[A-Z2-7]+=*$") & token.rlike("[2-7]"), "base32")
+            .when(token.rlike("^[a-z2-7]+=*$") & token.rlike("[2-7]"), "lower32")
+            .when(token.rlike("^[a-z0-9]+$") & token.rlike("[0-9]") & token.rlike("[a-z]"), "base36").when(mixed, "base64"))
 
 
 def randomness(token: Column, kind: Column) -> Column:
     """Combined p-value of the battery for a token of the given encoding."""
-    symbols = F.when(kind == "hex", F.lower(token)).otherwise(F.translate(F.rtrim(token, F.lit("=")), "-_=", "+/"))
+    symbols = F.when(kind == "hex", F.lower(F.translate(token, "-", ""))).otherwise(F.translate(F.rtrim(token, F.lit("=")), "-_=", "+/"))
     alphabet = F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair])[kind]
     ranks = F.transform(F.split(symbols, ""), lambda c: F.instr(alphabet, c) - 1.0)
 
@@ -93,10 +99,15 @@ def randomness(token: Column, kind: Column) -> Column:
                             F.lit(0.0), lambda total, one: total + one)
         serial = pairs / ((k * k - 1) / 12) / F.sqrt(n - 1)
 
-        tails = (_upper_tail(uniform), 2 * _upper_tail(F.abs(runs)), 2 * _upper_tail(F.abs(serial)))
+        frequent = F.transform(F.split(alphabet, ""), lambda c: F.lower(c).isin(*COMMON_LETTERS))
+        part = F.size(F.filter(frequent, lambda c: c)) / k
+        common = F.size(F.filter(x, lambda y: F.get(frequent, y.cast("int")))).cast("double")
+        wordlike = (common - 0.5 - n * part) / F.sqrt(n * part * (1 - part))
+
+        tails = (_upper_tail(uniform), 2 * _upper_tail(F.abs(runs)), 2 * _upper_tail(F.abs(serial)), _upper_tail(wordlike))
         half = -sum((F.log(F.greatest(p, F.lit(1e-300))) for p in tails), F.lit(0.0))
-        # the upper tail of a chi-squared variable with six degrees of freedom
-        return let(half, lambda h: F.least(F.lit(1.0), F.exp(-h) * (1 + h + h * h / 2)))
+        # the upper tail of a chi-squared variable with eight degrees of freedom
+        return let(half, lambda h: F.least(F.lit(1.0), F.exp(-h) * (1 + h + h * h / 2 + h * h * h / 6)))
 
     return let(ranks, tests)
 
