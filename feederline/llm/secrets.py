@@ -99,9 +99,9 @@ def randomness(token: Column, kind: Column) -> Column:
                             F.lit(0.0), lambda total, one: total + one)
         serial = pairs / ((k * k - 1) / 12) / F.sqrt(n - 1)
 
-        frequent = F.transform(F.split(alphabet, ""), lambda c: F.lower(c).isin(*COMMON_LETTERS))
-        part = F.size(F.filter(frequent, lambda c: c)) / k
-        common = F.size(F.filter(x, lambda y: F.get(frequent, y.cast("int")))).cast("double")
+        part = F.create_map(*[F.lit(v) for name, letters in ALPHABETS.items() for v in (
+            name, sum(c in COMMON_LETTERS for c in letters.lower()) / len(letters))])[kind]
+        common = n - F.length(F.translate(F.lower(symbols), COMMON_LETTERS, ""))
         wordlike = (common - 0.5 - n * part) / F.sqrt(n * part * (1 - part))
 
         tails = (_upper_tail(uniform), 2 * _upper_tail(F.abs(runs)), 2 * _upper_tail(F.abs(serial)), _upper_tail(wordlike))
