@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederline.llm import contamination, lang_id, line_runs, mixing, quality, resharding, secrets, shingle_join, warc, word_model
+from feederline.llm import bpe, contamination, lang_id, line_runs, mixing, quality, resharding, secrets, shingle_join, warc, word_model
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,3 +77,14 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Which documents contain which benchmark items."""
     return contamination.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and digests of the tokens and of the text they decode to.
+
+    ``tokenizer`` is the vocabulary file; by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
+    """
+    encoder = bpe.Encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = bpe.decode_tokens(bpe.encode_texts(_table(spark, root, "documents"), encoder), encoder)
+    return found.select("doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
