@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederline.llm import bpe, contamination, lang_id, line_runs, mixing, quality, resharding, secrets, shingle_join, warc, word_model
+from feederline.llm import bpe, contamination, lang_id, line_runs, mixing, quality, resharding, secrets, shingle_join, spelling, warc, word_model
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,3 +88,11 @@ def encoded_documents(spark: SparkSession, root: str, tokenizer: str | None = No
     found = bpe.decode_tokens(bpe.encode_texts(_table(spark, root, "documents"), encoder), encoder)
     return found.select("doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
                         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words of the corpus with the common word each may be a misspelling of.
+
+    The corpus is mostly well spelt, so one of 97 words loses a letter first.
+    """
+    return spelling.spelling_variants(_table(spark, root, "documents"), typo_rate=97)
