@@ -35,6 +35,46 @@ _BASE = 1 << 10
 OWN, SAME_BLOCK, SAME_LENGTH, LONGER = range(4)
 
 
+class _Numbers(dict):
+    """Numbers words as they come, and keeps their CRC-32 and size in bytes."""
+
+    def __init__(self):
+        super().__init__()
+        self.new_crcs, self.new_sizes = [], []
+        self.crcs, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def __missing__(self, word: str) -> int:
+        letters = word.encode()
+        self.new_crcs.append(zlib.crc32(letters))
+        self.new_sizes.append(len(letters))
+        self[word] = number = len(self)
+        return number
+
+    def arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        self.crcs = np.append(self.crcs, np.array(self.new_crcs, np.uint32))
+        self.sizes = np.append(self.sizes, np.array(self.new_sizes, np.int64))
+        self.new_crcs, self.new_sizes = [], []
+        return self.crcs, self.sizes
+
+
+def _prefixed_crcs(numbers: _Numbers, found: list[np.ndarray], prefixes: list[bytes]) -> np.ndarray:
+    """CRC-32 of each text's prefix followed by each of its words.
+
+    What a prefix adds to a word's own CRC depends only on the word's size, so zeros of that size tell it.
+    """
+    crcs, sizes = numbers.arrays()
+    longest = int(sizes.max(initial=0))
+    out = []
+    for words, prefix in zip(found, prefixes):
+        start, added = zlib.crc32(prefix), np.zeros(longest + 1, np.uint32)
+        size = sizes[words]
+        for n in np.flatnonzero(np.bincount(size)).tolist():
+            zeros = bytes(n)
+            added[n] = zlib.crc32(zeros, start) ^ zlib.crc32(zeros)
+        out.append(crcs[words] ^ added[size])
+    return np.concatenate([np.zeros(0, np.uint32), *out])
+
+
 def count_words(docs: DataFrame, least_length: int, least_count: int, id_column: str = "doc_id",
                 text_column: str = "text", typo_rate: int | None = None) -> DataFrame:
     """``word`` and ``n`` of every run of letters with A-Z as a-z that is long and frequent enough.
@@ -44,26 +84,39 @@ def count_words(docs: DataFrame, least_length: int, least_count: int, id_column:
     """
     run = re.compile(f"[{LETTERS}]+")
 
-    def words_of(doc_id, text: str) -> Iterator[tuple[str, int]]:
-        start = zlib.crc32(f"{'' if doc_id is None else doc_id}:".encode())
-        for word, n in Counter(run.findall(text.encode().lower().decode())).items():  # bytes.lower() changes A-Z only
-            if typo_rate:
-                h = zlib.crc32(word.encode(), start)
-                if h % typo_rate == 0:
-                    word = word[: h % len(word)] + word[h % len(word) + 1 :]
-            if len(word) >= least_length:
-                yield word, n
+    def count_batch(numbers: _Numbers, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Counter]:
+        texts = (t.as_py() or "" for t in batch.column(1))
+        found = [np.fromiter(map(numbers.__getitem__, run.findall(t.encode().lower().decode())), np.int64)
+                 for t in texts]  # bytes.lower() changes A-Z only
+        places, changed = np.concatenate([np.zeros(0, np.int64), *found]), Counter()
+        if typo_rate:
+            prefixes = [f"{'' if i is None else i}:".encode() for i in batch.column(0).to_pylist()]
+            h = _prefixed_crcs(numbers, found, prefixes)
+            typo = h % typo_rate == 0
+            words = list(numbers)
+            for number, at in zip(places[typo].tolist(), h[typo].tolist()):
+                word = words[number]
+                at %= len(word)
+                changed[word[:at] + word[at + 1 :]] += 1
+            places = places[~typo]
+        kept, n = np.unique(places, return_counts=True)
+        return kept, n, changed
+
+    def rows(counts: Counter) -> pa.RecordBatch:
+        counts = {word: n for word, n in counts.items() if len(word) >= least_length}
+        return pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     def count(batches):
-        total = Counter()
+        numbers, total, changed = _Numbers(), np.zeros(0, np.int64), Counter()
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for word, n in words_of(doc_id, text.as_py() or ""):
-                    total[word] += n
-                if len(total) > COUNTED_WORDS:
-                    yield pa.RecordBatch.from_pydict({"word": list(total), "n": list(total.values())})
-                    total.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(total, pa.string()), pa.array(total.values(), pa.int64())], ["word", "n"])
+            kept, n, typos = count_batch(numbers, batch)
+            total = np.append(total, np.zeros(len(numbers) - len(total), np.int64))
+            total[kept] += n
+            changed.update(typos)
+            if len(numbers) > COUNTED_WORDS:
+                yield rows(Counter(dict(zip(numbers, total.tolist()))) + changed)
+                numbers, total, changed = _Numbers(), np.zeros(0, np.int64), Counter()
+        yield rows(Counter(dict(zip(numbers, total.tolist()))) + changed)
 
     found = docs.select(id_column, text_column).mapInArrow(count, "word string, n long")
     return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
