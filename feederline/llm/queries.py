@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederline.llm import bpe, contamination, lang_id, line_runs, mixing, quality, resharding, secrets, shingle_join, spelling, warc, word_model
+from feederline.llm import bpe, contamination, lang_id, line_runs, mixing, quality, ranking, resharding, secrets, shingle_join, spelling, warc, word_model
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -96,3 +96,8 @@ def word_variants(spark: SparkSession, root: str) -> DataFrame:
     The corpus is mostly well spelt, so one of 97 words loses a letter first.
     """
     return spelling.spelling_variants(_table(spark, root, "documents"), typo_rate=97)
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, by lexical score."""
+    return ranking.best_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
