@@ -28,6 +28,7 @@ from feederline.functions.columns import (
 )
 from feederline.operators.dedup import newest_loads
 from feederline.operators.quality import filter_bounds, filter_future, filter_horizon, filter_status
+from feederline.operators.similar_keys import keys_within_two_edits
 from feederline.plans.circuits import segment_circuit_ids
 from feederline.plans.layers import Layers
 from feederline.sources.feeds import FEEDS, PROJECT_FEEDS, feed_path
@@ -232,23 +233,33 @@ def orphan_projects(spark: SparkSession, root: str) -> DataFrame:
 
     The reason says whether trimming spaces would have matched ('padded'),
     whether the id is a circuit of the other utility ('other_utility') or
-    neither ('missing').  Each lookup is a join against the circuit keys,
-    which are unique, so no join multiplies rows.
+    neither ('missing').  Circuit ids have no spaces at their ends, so one
+    join on the trimmed id, with the utilities that have such a circuit,
+    tells all cases apart.
     """
     layers = Layers(spark, root)
-    circuits = layers.current_circuits.select(*KEYS)
+    owners = layers.current_circuits.groupBy(F.col("circuit_id").alias("_trimmed")).agg(
+        F.collect_set("utility_id").alias("_owners"))
     projects = (layers.gold_circuit_der.filter(non_blank("circuit_id"))
-                .select("project_id", "utility_id", "circuit_id", "der_status"))
-    orphans = projects.join(circuits, KEYS, "left_anti")
-    padded = circuits.select(F.col("utility_id"), F.col("circuit_id").alias("_trimmed"),
-                             F.lit(True).alias("_padded"))
-    other = circuits.select(F.when(F.col("utility_id") == "1", "2").otherwise("1").alias("utility_id"),
-                            "circuit_id", F.lit(True).alias("_other"))
-    out = (orphans.withColumn("_trimmed", F.trim("circuit_id"))
-           .join(padded, ["utility_id", "_trimmed"], "left")
-           .join(other, KEYS, "left"))
-    reason = (F.when(F.col("_padded"), "padded").when(F.col("_other"), "other_utility").otherwise("missing"))
-    return out.select("project_id", "utility_id", "circuit_id", "der_status", reason.alias("reason"))
+                .select("project_id", "utility_id", "circuit_id", "der_status", F.trim("circuit_id").alias("_trimmed"))
+                .join(owners, "_trimmed", "left"))
+    own = F.coalesce(F.array_contains("_owners", F.col("utility_id")), F.lit(False))
+    exact = F.col("circuit_id") == F.col("_trimmed")
+    reason = F.when(own, "padded").when(exact & F.col("_owners").isNotNull(), "other_utility").otherwise("missing")
+    return projects.filter(~(own & exact)).select("project_id", "utility_id", "circuit_id", "der_status",
+                                                  reason.alias("reason"))
+
+
+def orphan_circuit_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Existing circuits that the unknown circuit ids of projects may have meant.
+
+    Lists all current circuits of the same utility whose id is at most two typing errors away, ignoring case
+    and white space at the ends, with the number of projects that name the unknown id.
+    """
+    circuits = Layers(spark, root).current_circuits.select("utility_id", F.col("circuit_id").alias("candidate_id"))
+    unknown = orphan_projects(spark, root).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("projects"))
+    near = keys_within_two_edits(unknown.select(*KEYS), circuits, "utility_id", "circuit_id", "candidate_id")
+    return near.join(unknown, KEYS).select(*KEYS, "candidate_id", "edits", "projects")
 
 
 def utility_capacity_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -174,6 +174,15 @@ FROM d
 WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.utility_id = d.utility_id AND c.circuit_id = d.circuit_id)
 """
 
+ORPHAN_CIRCUIT_MATCHES_SQL = f"""
+WITH o AS (SELECT utility_id, circuit_id, count(*) AS projects FROM ({ORPHAN_PROJECTS_SQL}) GROUP BY ALL),
+     pairs AS (SELECT o.utility_id, o.circuit_id, c.circuit_id AS candidate_id, projects,
+                      levenshtein(upper(trim(o.circuit_id, chr(9) || ' ')), upper(trim(c.circuit_id, chr(9) || ' ')))
+                        AS edits
+               FROM o JOIN ({CURRENT_CIRCUITS_SQL}) c USING (utility_id))
+SELECT utility_id, circuit_id, candidate_id, CAST(edits AS INTEGER) AS edits, projects FROM pairs WHERE edits <= 2
+"""
+
 UTILITY_CAPACITY_SUMMARY_SQL = f"""
 WITH c AS (SELECT utility_id, count(*) AS circuits,
                   sum(max_hosting_capacity_mw) FILTER (WHERE NOT isnan(max_hosting_capacity_mw)) AS total_hosting_mw

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feederline.functions.columns import is_valid_number, non_blank, positive_rating, utc_date
+from feederline.operators.asof import as_of_join
 from feederline.operators.dedup import latest_per_key, newest_first
 from feederline.plans.circuits import (
     circuits_from_segments_df,
@@ -220,6 +221,24 @@ def project_change_history(spark: SparkSession, root: str) -> DataFrame:
         "project_status")
 
 
+def project_capacity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered version of a project with the hosting capacity its circuit had on that day.
+
+    The capacity is that of the circuit version valid on the project's delivery date; capacity_date tells
+    since when.  Later circuit deliveries change nothing.  A project whose circuit had no version yet, or
+    names no circuit exactly, stays with NULL in both.
+    """
+    layers = Layers(spark, root)
+    planned = F.col("feed").endswith("planned_der")
+    projects = _project_days(layers).filter(planned | non_blank("project_id")).select(
+        F.when(planned, "PLANNED").otherwise("INSTALLED").alias("der_status"), "utility_id", "project_id",
+        "ingestion_date", "circuit_id", "nameplate_rating_mw")
+    capacities = change_history_df(circuit_deliveries(layers)).select(
+        "utility_id", "circuit_id", F.col("valid_from").alias("capacity_date"), "max_hosting_capacity_mw")
+    return as_of_join(projects, capacities, ["utility_id", "circuit_id"], "ingestion_date", "capacity_date").select(
+        *projects.columns, "capacity_date", "max_hosting_capacity_mw")
+
+
 def der_penetration_trend(spark: SparkSession, root: str) -> DataFrame:
     """Installed DER capacity over maximum hosting capacity for every circuit delivery.
 

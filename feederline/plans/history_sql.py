@@ -7,7 +7,12 @@ expose; its test compares it with a brute-force scan instead.
 
 from feederline.plans.circuits_sql import CIRCUITS_FROM_SEGMENTS_SQL, CURRENT_CIRCUITS_SQL, U2_RANKED_SQL
 from feederline.plans.gold_sql import GOLD_CIRCUIT_DER_SQL
-from feederline.plans.projects_sql import INSTALLED_CONFORMED_SQL, PLANNED_ROWS_SQL, SILVER_PLANNED_DER_SQL
+from feederline.plans.projects_sql import (
+    INSTALLED_CONFORMED_SQL,
+    INSTALLED_ROWS_SQL,
+    PLANNED_ROWS_SQL,
+    SILVER_PLANNED_DER_SQL,
+)
 from feederline.sources.feeds import FEEDS
 
 _MEASURES = "voltage_kv, max_hosting_capacity_mw, min_hosting_capacity_mw, shape_length, num_segments"
@@ -143,6 +148,24 @@ SELECT feed, project_id, valid_from, valid_to, valid_to IS NULL AS is_current, c
 )
 """
 
+PROJECT_CAPACITY_HISTORY_SQL = f"""
+WITH versions AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY der_status, utility_id, project_id, ingestion_date
+    ORDER BY ingestion_timestamp DESC, project_type DESC NULLS LAST, nameplate_rating_mw DESC NULLS LAST,
+             circuit_id DESC NULLS LAST) AS rn
+  FROM (SELECT 'INSTALLED' AS der_status, utility_id, project_id, ingestion_date, ingestion_timestamp, project_type,
+               circuit_id, nameplate_rating_mw FROM ({INSTALLED_ROWS_SQL})
+        UNION ALL
+        SELECT 'PLANNED', utility_id, project_id, ingestion_date, ingestion_timestamp, project_type,
+               circuit_id, nameplate_rating_mw FROM ({PLANNED_ROWS_SQL}) WHERE project_id IS NOT NULL))
+SELECT der_status, v.utility_id, project_id, ingestion_date, v.circuit_id, nameplate_rating_mw,
+       valid_from AS capacity_date, max_hosting_capacity_mw
+FROM (SELECT * FROM versions WHERE rn = 1) v
+ASOF LEFT JOIN ({CIRCUIT_CHANGE_HISTORY_SQL}) c
+  ON v.utility_id = c.utility_id AND v.circuit_id = c.circuit_id AND v.ingestion_date >= c.valid_from
+"""
+
 DER_PENETRATION_TREND_SQL = f"""
 WITH v AS (
   SELECT utility_id, project_id, circuit_id, ingestion_date AS valid_from,

@@ -21,6 +21,7 @@ CASES = [
     (A.technology_mix, S.TECHNOLOGY_MIX_SQL),
     (A.der_by_location, S.DER_BY_LOCATION_SQL),
     (A.orphan_projects, S.ORPHAN_PROJECTS_SQL),
+    (A.orphan_circuit_matches, S.ORPHAN_CIRCUIT_MATCHES_SQL),
     (A.utility_capacity_summary, S.UTILITY_CAPACITY_SUMMARY_SQL),
     (A.top_circuits_by_installed, S.TOP_CIRCUITS_BY_INSTALLED_SQL),
     (A.queue_backlog_by_month, S.QUEUE_BACKLOG_BY_MONTH_SQL),

@@ -23,6 +23,7 @@ CASES = [
     (history.project_graduation, S.PROJECT_GRADUATION_SQL),
     (history.time_to_installation, S.TIME_TO_INSTALLATION_SQL),
     (history.project_change_history, S.PROJECT_CHANGE_HISTORY_SQL),
+    (history.project_capacity_history, S.PROJECT_CAPACITY_HISTORY_SQL),
     (history.der_penetration_trend, S.DER_PENETRATION_TREND_SQL),
     (history.interconnection_queue_aging, S.INTERCONNECTION_QUEUE_AGING_SQL),
     (history.vanished_projects, S.VANISHED_PROJECTS_SQL),
