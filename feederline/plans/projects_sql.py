@@ -113,3 +113,14 @@ SELECT utility_id, ingestion_timestamp, ingestion_date, circuit_id, nameplate_ra
        'null_project_id' AS reason
 FROM ({PLANNED_ROWS_SQL}) WHERE project_id IS NULL
 """
+
+PLAN_FULFILMENT_SQL = f"""
+SELECT i.utility_id, i.project_id, p.nameplate_rating_mw AS planned_mw, i.nameplate_rating_mw AS installed_mw,
+       i.nameplate_rating_mw - p.nameplate_rating_mw AS change_mw,
+       i.circuit_id IS DISTINCT FROM p.circuit_id AS circuit_changed, p.planned_installation_date, first_installed,
+       CAST(date_diff('day', p.planned_installation_date, first_installed) AS INTEGER) AS days_late
+FROM ({SILVER_INSTALLED_DER_SQL}) i
+JOIN ({SILVER_PLANNED_DER_SQL}) p USING (utility_id, project_id)
+JOIN (SELECT utility_id, project_id, min(ingestion_date) AS first_installed
+      FROM ({INSTALLED_ROWS_SQL}) GROUP BY ALL) f USING (utility_id, project_id)
+"""
