@@ -9,10 +9,13 @@ is combined inside each map task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from feederline.operators.compare import row_differences
 from feederline.sources.feeds import FEEDS, read_feed
 
 STAMPS = ("ingestion_timestamp", "ingestion_date")
@@ -92,3 +95,17 @@ def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
                 .select(F.lit(name).alias("feed"), "ingestion_timestamp", "rows", "distinct_rows", "extra_copies"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def load_differences(delivered: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
+    """Rows lost, doubled or altered between deliveries and the raw tables they were stored in.
+
+    Both map feed names to tables.  One row per feed, load stamp and id with a difference: ``lost`` copies of rows
+    that only the deliveries have, and ``extra`` copies that only the stored table has.
+    """
+    parts = []
+    for name, rows in delivered.items():
+        found = row_differences(rows, stored[name], ["ingestion_timestamp", FEEDS[name].id_column])
+        parts.append(found.select(F.lit(name).alias("feed"), "ingestion_timestamp",
+                                  F.col(FEEDS[name].id_column).alias("id"), "lost", "extra"))
+    return reduce(DataFrame.unionByName, parts)
