@@ -1,7 +1,6 @@
 """A word bigram model over the whole corpus, for log-probabilities and perplexity of texts.
 
-Interpolated modified Kneser-Ney smoothing; word pairs seen once are left out of the stored pairs and
-their weight goes to the shorter context, which keeps every distribution summing to one.
+Interpolated modified Kneser-Ney smoothing over all word pairs of the corpus, those seen once included.
 
 Counting: tasks count the word pairs of their texts and send them, packed, to shards. A shard is a
 range of second words within one of eight classes of first words, so the pairs of a frequent word
@@ -35,7 +34,7 @@ CLASSES = 8
 SHARD_BYTES = 24 << 20
 FLUSH_TOKENS = 6_000_000
 PAIR = np.dtype([("key", "<u8"), ("count", "<u4")])
-WORD = np.dtype([("key", "<u8"), ("count", "<u8"), ("before", "<u4"), ("twos", "<u4"), ("more", "<u4"), ("kept", "<u8")])
+WORD = np.dtype([("key", "<u8"), ("count", "<u8"), ("before", "<u4"), ("ones", "<u4"), ("twos", "<u4"), ("more", "<u4")])
 
 
 def tokens(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -115,7 +114,7 @@ def _unpack(column: pa.ChunkedArray, kind) -> np.ndarray:
 
 
 def _write_pairs(folder: str, parts: int):
-    """Merge a shard's pairs, write those seen twice or more, and hand on what words need to know."""
+    """Merge and write a shard's pairs, and hand on what words need to know."""
 
     def merge(table: pa.Table) -> pa.Table:
         second = np.repeat(_unpack(table["second"], np.uint64), _unpack(table["runs"], np.uint32))
@@ -125,19 +124,18 @@ def _write_pairs(folder: str, parts: int):
         keys, first, second, counts = keys[order], first[order], second[order], counts[order]
         at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         keys, first, second, counts = keys[at], first[at], second[at], np.add.reduceat(counts, at)
-        kept = counts > 1
-        pairs = np.empty(kept.sum(), PAIR)
-        pairs["key"], pairs["count"] = keys[kept], np.minimum(counts[kept], 0xFFFFFFFF)
+        pairs = np.empty(len(keys), PAIR)
+        pairs["key"], pairs["count"] = keys, np.minimum(counts, 0xFFFFFFFF)
         shard = table["shard"][0].as_py()
         path = _write(folder, f"pairs-{shard}", pairs)
 
         one = np.ones(len(keys), np.uint32)
         by_second = _summed(second, counts, one)
-        by_first = _summed(first[kept], (counts[kept] == 2).astype(np.uint32), (counts[kept] > 2).astype(np.uint32), counts[kept])
+        by_first = _summed(first, *(seen.astype(np.uint32) for seen in (counts == 1, counts == 2, counts > 2)))
         known = np.zeros(len(by_second[0]) + len(by_first[0]), WORD)
         mine, other = known[: len(by_second[0])], known[len(by_second[0]) :]
         mine["key"], mine["count"], mine["before"] = by_second
-        other["key"], other["twos"], other["more"], other["kept"] = by_first
+        other["key"], other["ones"], other["twos"], other["more"] = by_first
         part = (known["key"] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
@@ -264,8 +262,8 @@ def _score(model: WordModel):
                 count = known["count"].astype(float)
                 less = model.word_discounts[np.minimum(known["before"], 3)]
                 short = (known["before"] - less) / max(1, model.preceding) + model.spare / (model.vocabulary + 1)
-                kept = known["kept"] - model.pair_discounts[2] * known["twos"] - model.pair_discounts[3] * known["more"]
-                spare = 1 - kept / np.maximum(1, count)
+                taken = sum(d * known[name] for d, name in zip(model.pair_discounts[1:], ("ones", "twos", "more")))
+                spare = np.where(count > 0, taken / np.maximum(1, count), 1)
                 base = np.log10((count + 1) / (model.train_tokens + model.vocabulary + 1))
 
                 before = _before(found)
