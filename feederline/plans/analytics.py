@@ -203,16 +203,9 @@ def technology_mix(spark: SparkSession, root: str) -> DataFrame:
     """
     der = Layers(spark, root).gold_circuit_der.filter(non_blank("circuit_id"))
     breakdown = F.from_json("technology_breakdown_json", "map<string,double>")
-    der = der.withColumn("_mix", breakdown).withColumn(
-        "_has_mix", F.coalesce(F.size("_mix") > 0, F.lit(False)))
-    from_mix = (der.filter("_has_mix")
-                .select(*KEYS, "der_status", F.explode("_mix").alias("technology", "mw"))
-                .filter(F.col("mw") > 0))
-    from_type = (der.filter(~F.col("_has_mix") & positive_rating("nameplate_rating_mw"))
-                 .select(*KEYS, "der_status",
-                         F.coalesce(standardize_technology("project_type"), F.lit("Unknown")).alias("technology"),
-                         F.col("nameplate_rating_mw").alias("mw")))
-    agg = (from_mix.unionByName(from_type)
+    whole = F.create_map(F.coalesce(standardize_technology("project_type"), F.lit("Unknown")), "nameplate_rating_mw")
+    mix = F.when(F.size(breakdown) > 0, breakdown).when(positive_rating("nameplate_rating_mw"), whole)
+    agg = (der.select(*KEYS, "der_status", F.explode(mix).alias("technology", "mw")).filter(F.col("mw") > 0)
            .groupBy(*KEYS, "der_status", "technology").agg(F.sum("mw").alias("capacity_mw")))
     total = F.sum("capacity_mw").over(Window.partitionBy(*KEYS, "der_status"))
     return agg.withColumn("share", F.col("capacity_mw") / total)
