@@ -8,12 +8,13 @@ alone, so each number leans on the circuits of the same utility, the more the fe
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feederline.functions.columns import is_valid_number, non_blank, positive_rating
@@ -21,6 +22,9 @@ from feederline.plans.circuits import current_circuits_df, silver_circuits_df
 from feederline.plans.layers import Layers
 from feederline.plans.projects import conform_installed_u1, conform_installed_u2
 
+# Executors need no installed copy of this module: its functions travel with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEY = ["utility_id", "circuit_id"]
 
 # No project on a distribution circuit is larger; ratings above were sent in kW.

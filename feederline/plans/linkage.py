@@ -10,10 +10,12 @@ or in the rating and in the digits up to one.  Two typing errors leave one of th
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from feederline.functions.columns import is_valid_number, non_blank, standardize
 from feederline.operators.similar_keys import comparable_key
 from feederline.plans.projects import silver_installed
 
+# Executors need no installed copy of this module: its functions travel with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FAR = 5  # edits between two addresses from which their number doesn't matter
 MISSING = -1
 COMPARED = ["address", "rating", "technology", "cost"]
