@@ -42,6 +42,35 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears under its name only when complete."""
+    fs, p = _fs(spark, path)
+    part = p.suffix(".part")
+    stream = fs.create(part, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(part, p):
+        raise OSError(f"could not write {path}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made in this run; a missing one is no error."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def materialize(df, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Store a batch result at ``path``, replacing what was there."""
     writer = df.write.mode("overwrite")

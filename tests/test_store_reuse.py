@@ -96,3 +96,38 @@ def test_arriving_projects_are_screened_once(spark, tmp_path):
 def test_penetration_needs_no_distinct_count(spark, small_root):
     plan = analytics.der_penetration(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
     assert "distinct" not in plan.lower()
+
+
+def files_of(folder):
+    return {p: p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_a_small_batch_leaves_the_files_of_other_keys_alone(spark, tmp_path):
+    table = KeyedSnapshotTable(spark, f"{tmp_path}/table", ["k"], descending(["n"]))
+    table.merge(spark.range(1000).selectExpr("id as k", "0 as n"))
+    before = files_of(tmp_path)
+    table.merge(spark.createDataFrame([(7, 1)], "k int, n int"))
+    after = files_of(tmp_path)
+    assert before.items() <= after.items() and len(after) == len(before) + 1
+    assert table.read().where("n = 1").collect() == [(7, 1)] and table.read().count() == 1000
+    rows = table.read().count()
+    table.replace(spark.range(1000).selectExpr("id as k"), spark.createDataFrame([(7, 0)], "k int, n int"))
+    assert table.read().collect() == [(7, 0)] and table.read(1).count() == rows
+    table.replace(spark.createDataFrame([(7,)], "k int"), table.read().limit(0))
+    assert table.read().collect() == []
+    assert not [p for p in (tmp_path / "table").iterdir() if p.name.startswith("_staged")]
+
+
+def test_expired_versions_leave_the_kept_ones_readable(spark, tmp_path):
+    table = KeyedSnapshotTable(spark, f"{tmp_path}/table", ["k"], descending(["n"]))
+    for n in range(5):
+        table.merge(spark.range(n, 40 if n == 0 else n + 1).selectExpr("id as k", f"{n} as n"))
+    kept = {v: sorted(table.read(v).collect()) for v in (3, 4)}
+    size = len(files_of(tmp_path))
+    assert table.expire(5) == []
+    assert table.expire(2) == [0, 1, 2] and table.versions() == [3, 4]
+    assert len(files_of(tmp_path)) < size
+    assert table.expire(2) == []
+    assert {v: sorted(table.read(v).collect()) for v in (3, 4)} == kept
+    assert table.merge(spark.createDataFrame([(1, 9)], "k int, n int")) == 5
+    assert table.read().where("k = 1").collect() == [(1, 9)]
