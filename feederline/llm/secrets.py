@@ -30,6 +30,7 @@ ALPHABETS = {
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "lower32": "abcdefghijklmnopqrstuvwxyz234567",
     "base36": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "upper36": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 COMMON_LETTERS = "etaoinsrhldu"
@@ -42,21 +43,26 @@ def let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running_sums(numbers: Column) -> Column:
+    """Sums of an array up to each place, by adding the sum 1, 2, 4, ... places before."""
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + 1.0)).cast("int"))
+    steps = F.transform(rounds, lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(steps, numbers, lambda sums, step: F.transform(
+        sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0))))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as an array of (start, end, match), in code points."""
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(
-        text, F.lit(pattern), F.lit(0)).alias("match"))
-    empty = "cast(array() as array<struct<start: int, end: int, match: string>>)"
-    first = F.struct(F.lit(0).alias("at"), F.expr(empty).alias("found"))
+    def placed(found: Column) -> Column:
+        lengths = F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: (
+            F.length(gap) + F.coalesce(F.length(match), F.lit(0))))
+        ends = F.slice(let(lengths, running_sums), 1, F.size(found))
+        return F.zip_with(found, ends, lambda match, end: F.struct(
+            (end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        one = F.array(F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("match")))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.when(
-            piece["match"].isNotNull(), one).otherwise(F.expr(empty))).alias("found"))
-
-    return F.when(text.rlike(pattern), F.aggregate(pieces, first, step, lambda s: s["found"])).otherwise(F.expr(empty))
+    empty = "cast(array() as array<struct<start: int, end: int, match: string>>)"
+    return F.when(text.rlike(pattern), let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)).otherwise(
+        F.expr(empty))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -71,7 +77,8 @@ def encoding(token: Column) -> Column:
     return (F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$") & token.rlike("[0-9]") | dashed, "hex")
             .when(token.rlike("^[A-Z2-7]+=*$") & token.rlike("[2-7]"), "base32")
             .when(token.rlike("^[a-z2-7]+=*$") & token.rlike("[2-7]"), "lower32")
-            .when(token.rlike("^[a-z0-9]+$") & token.rlike("[0-9]") & token.rlike("[a-z]"), "base36").when(mixed, "base64"))
+            .when(token.rlike("^[a-z0-9]+$") & token.rlike("[0-9]") & token.rlike("[a-z]"), "base36")
+            .when(token.rlike("^[A-Z0-9]+$") & token.rlike("[0-9]") & token.rlike("[A-Z]"), "upper36").when(mixed, "base64"))
 
 
 def randomness(token: Column, kind: Column) -> Column:
