@@ -8,6 +8,7 @@ the same copies, and every document is decided on alone. The copies are then shu
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -17,23 +18,43 @@ from pyspark.sql import functions as F
 BROADCAST_SOURCES = 10_000
 
 
+# Below this mean the distribution is tabled from 0.
+TABLED_MEAN = 400.0
+
+
+def poisson_start(mean: Column) -> Column:
+    """The smallest number that a Poisson variable takes with a chance that a double near 1 can tell."""
+    return F.when(mean > TABLED_MEAN, F.floor(mean - 12 * F.sqrt(mean) - 24)).otherwise(F.lit(0)).cast("int")
+
+
 def poisson_steps(mean: Column) -> Column:
-    """The distribution function of a Poisson variable at 0, 1, 2, ... as an array.
+    """The distribution function of a Poisson variable from ``poisson_start`` on, number by number, as an array.
 
-    It ends where the remaining chance is below what a double near 1 can tell apart.
+    It ends where the remaining chance is below what a double near 1 can tell apart, so its length grows
+    with the root of the mean only.
     """
+    least = poisson_start(mean)
     top = F.ceil(mean + 12 * F.sqrt(mean) + 24).cast("int")
-    start = F.struct((-mean).alias("log"), F.array(F.exp(-mean)).alias("steps"))
+    n = least.cast("double")
+    # Stirling's series for the logarithm of the factorial, exact to a double for the numbers used here
+    log_factorial = n * F.log(n) - n + F.log(2 * math.pi * n) / 2 + 1 / (12 * n) - 1 / (360 * n * n * n)
+    log_chance = F.when(least > 0, n * F.log(mean) - mean - log_factorial).otherwise(-mean)
+    start = F.struct(log_chance.alias("log"), F.array(F.exp(log_chance)).alias("steps"))
 
     def add(state: Column, k: Column) -> Column:
         log = state["log"] + F.log(mean / k)
         return F.struct(log.alias("log"), F.concat(
             state["steps"], F.array(F.element_at(state["steps"], -1) + F.exp(log))).alias("steps"))
 
-    return F.when(mean > 0, F.aggregate(F.sequence(F.lit(1), top), start, add, lambda s: s["steps"])).otherwise(
+    return F.when(mean > 0, F.aggregate(F.sequence(least + 1, top), start, add, lambda s: s["steps"])).otherwise(
         F.array(F.lit(1.0)))
 
 
+def poisson_number(start: Column, steps: Column, chance: Column) -> Column:
+    """The Poisson variable whose distribution function first reaches ``chance``."""
+    return start + F.size(F.filter(steps, lambda step: step < chance))
+
+
 def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, exponent: float = 0.5,
                  epochs: float = 1.0, source_column: str = "source", text_column: str = "text") -> DataFrame:
     """``(source, chars, rate)``: the mean number of copies of a document of each source.
@@ -65,13 +86,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exp
     is replaced; an empty table gives an empty result.
     """
     rates = source_rates(docs, weights, exponent, epochs, source_column, text_column)
-    steps = rates.select(F.col("source").alias("_mix_source"), poisson_steps(F.col("rate")).alias("_mix_steps"))
+    steps = rates.select(F.col("source").alias("_mix_source"), poisson_start(F.col("rate")).alias("_mix_start"),
+                         poisson_steps(F.col("rate")).alias("_mix_steps"))
     if docs.select(source_column).distinct().limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         steps = F.broadcast(steps)
     # 53 hashed bits as a uniform value between 0 and 1, neither included
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text_column), 11) + 0.5) / float(1 << 53)
     joined = docs.join(steps, docs[source_column].eqNullSafe(steps["_mix_source"])).withColumn("_mix_chance", chance)
-    times = F.size(F.filter("_mix_steps", lambda step: step < F.col("_mix_chance")))
+    times = poisson_number(F.col("_mix_start"), F.col("_mix_steps"), F.col("_mix_chance"))
     copies = joined.withColumn("_mix_times", times).where("_mix_times > 0").withColumn(
         copy_column, F.explode(F.expr("sequence(0, _mix_times - 1)"))).select(
         *[c for c in docs.columns if c != copy_column], copy_column)

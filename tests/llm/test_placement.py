@@ -12,14 +12,20 @@ from feederline.llm import line_runs, mixing, resharding, warc
 from tests.llm.rows import DOCS, odd_documents, words
 
 
-def test_poisson_steps_are_its_distribution(spark):
-    for mean in (0.0, 0.3, 4.0, 900.0):
-        steps = spark.range(1).select(mixing.poisson_steps(F.lit(mean))).first()[0]
-        total = 0.0
-        for k, step in enumerate(steps):
-            total += math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) if mean else float(k == 0)
-            assert step == pytest.approx(total, abs=1e-9)
-        assert total == pytest.approx(1, abs=1e-9)
+def test_poisson_numbers_equal_the_inverse_distribution(spark):
+    rng = random.Random(6)
+    for mean in (0.0, 0.3, 4.0, 900.0, 50_000.0):
+        chances = sorted([1e-9, 0.5, 1 - 1e-9, *[rng.random() for _ in range(50)]])
+        column = F.lit(mean)
+        tabled = spark.createDataFrame([(c,) for c in chances], "chance double").withColumn("steps", mixing.poisson_steps(column))
+        found = {r.chance: r.n for r in tabled.select("chance", mixing.poisson_number(
+            mixing.poisson_start(column), F.col("steps"), F.col("chance")).alias("n")).collect()}
+        total, k = (math.exp(-mean), 0)
+        for chance in chances:
+            while total < chance:
+                k += 1
+                total += math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) if mean else 1.0
+            assert found[chance] == k, (mean, chance)
 
 
 def test_sources_reach_their_weights(spark):
