@@ -3,7 +3,8 @@
 Old shards supply their bytes, new shards have capacities, and a minimum-cost flow between them says
 how many bytes each old shard keeps and sends where. The flow runs over shard totals only. Inside an
 old shard the documents have a fixed hashed order; the flow cuts that order into consecutive ranges,
-one for each new shard, so every document finds its shard from its own position.
+one for each new shard, so every document finds its shard from its own position. Shards that lose or
+gain documents are then written anew; the others are left as they are.
 
 Positions are added up in two steps, inside hashed blocks and over the blocks' totals, so no task
 holds a whole shard.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feederline.llm.stored import stored
+from feederline.sources.storage import new_run_folder
 
 BLOCKS = 64
 BLOCK_BYTES = 64 << 20
@@ -73,9 +75,9 @@ def hashed_shard(shards: int, id_column: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(id_column), F.lit(shards)).cast("int")
 
 
-def reshard(docs: DataFrame, old_shard: Column, old_shards: int, shares: Sequence[float], id_column: str = "doc_id",
-            text_column: str = "text") -> DataFrame:
-    """All columns of ``docs`` with ``old_shard``, ``shard`` and ``slot``, moving the fewest bytes.
+def place(docs: DataFrame, old_shard: Column, old_shards: int, shares: Sequence[float], id_column: str = "doc_id",
+          text_column: str = "text") -> DataFrame:
+    """All columns of ``docs`` with ``old_shard``, ``shard`` and ``slot``, so that the fewest bytes move.
 
     New shard j gets the part ``shares[j] / sum(shares)`` of all bytes, up to the size of a document at
     each cut. ``slot`` numbers a shard's documents from 0 without gaps. A null text has size 8 and a
@@ -126,15 +128,30 @@ def reshard(docs: DataFrame, old_shard: Column, old_shards: int, shares: Sequenc
         (F.col("_offsets")[F.col("shard")] + F.col("_number")).cast("long").alias("slot"))
 
 
-def write_affected(resharded: DataFrame, path: str) -> DataFrame:
+def write_affected(placed: DataFrame, path: str) -> DataFrame:
     """Write the shards whose documents changed under ``path``, one folder each, and return their numbers.
 
     Shards that neither lose nor gain a document keep their files.
     """
-    moved = resharded.where("old_shard <> shard")
+    moved = placed.where("old_shard <> shard")
     changed = moved.select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
     changed = stored(changed, "changed-shards")
     # at most one row for each shard
-    rows = resharded.join(F.broadcast(changed), "shard", "left_semi")
-    rows.repartition("shard", F.expr("slot div 100000")).write.partitionBy("shard").parquet(path)
+    rows = placed.join(F.broadcast(changed), "shard", "left_semi")
+    rows.write.partitionBy("shard").parquet(path)
     return changed
+
+
+def reshard(docs: DataFrame, old_shard: Column, old_shards: int, shares: Sequence[float], id_column: str = "doc_id",
+            text_column: str = "text") -> DataFrame:
+    """Move documents as ``place`` says: rewrite the affected shards, and return all documents from where they lie.
+
+    The new shard files are in a folder of their own under the cluster's shared work folder. Documents of
+    shards that nothing left or joined are read from ``docs``.
+    """
+    placed = place(docs, old_shard, old_shards, shares, id_column, text_column)
+    path = new_run_folder(docs.sparkSession, "shards")
+    changed = {row["shard"] for row in write_affected(placed, path).collect()}
+    written = docs.sparkSession.read.schema(placed.schema).parquet(path).select(*placed.columns)
+    untouched = sorted(set(range(min(old_shards, len(shares)))) - changed)
+    return written.unionByName(placed.where(F.col("old_shard").isin(untouched))) if untouched else written

@@ -79,6 +79,19 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, tmp_path):
     assert resharding.reshard(docs.limit(0), resharding.hashed_shard(4), 4, [1] * 6).count() == 0
 
 
+def test_only_affected_shards_are_rewritten(spark):
+    rows = [(i, f"text {i}") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    old = (F.col("doc_id") % 3).cast("int")
+    size = [sum(len(text) + 8 for i, text in rows if i % 3 == shard) for shard in range(3)]
+    # The first shard keeps its size, and the other two are joined and split again.
+    placed = resharding.reshard(docs, old, 3, [size[0], size[1] + size[2] - 300, 300])
+    found = placed.collect()
+    assert sorted((r.doc_id, r.text) for r in found) == rows
+    assert all((r.shard == 0) == (r.doc_id % 3 == 0) for r in found)
+    assert {name.rpartition("shard=")[2][0] for name in placed.inputFiles() if "/shard=" in name} == {"1", "2"}
+
+
 def test_archives_give_every_page_back(spark):
     html = [f"<p>{i} é</p>" * 40 for i in range(30)] + ["same"] * 5 + [None, "", ""]
     rows = [(i, None if i == 3 else f"http://made.up/{i}", t, "clash") for i, t in enumerate(html)] + [(None, "u", "same", "")]
