@@ -18,7 +18,9 @@ def row_differences(expected: DataFrame, found: DataFrame, group: Sequence[str],
 
     Both sides are first reduced to fingerprints that don't depend on row order, for each first column of
     ``group`` (a load stamp, for example) and each of ``parts`` parts of the rows by their hash.  Only rows of parts
-    whose fingerprints differ are then compared in full, so a few faults cost two scans and a small shuffle.
+    whose fingerprints differ are then compared one by one, so a few faults cost two scans and a small shuffle.
+    With many faults most parts differ; rows are therefore compared by the 64-bit hash of all their columns
+    within their group, and a shuffle never carries more of a row than its group and that hash.
     """
     columns, first = expected.columns, group[0]
     empty = [F.col(f"`{c}`").isNull() for c in columns]
@@ -35,10 +37,14 @@ def row_differences(expected: DataFrame, found: DataFrame, group: Sequence[str],
     differing = (fingerprints(expected, 1).unionByName(fingerprints(found, -1)).groupBy(first, _PART)
                  .agg(*[F.sum(name).alias(name) for name in ("high", "low", "rows")])
                  .filter("high <> 0 OR low <> 0 OR rows <> 0").select(F.col(first).alias("_first"), F.col(_PART).alias("_in")))
-    both = expected.withColumn("_side", F.lit(1)).unionByName(found.withColumn("_side", F.lit(-1))).withColumn(_PART, part)
+
+    def short(rows: DataFrame, side: int) -> DataFrame:
+        return rows.select(*group, row.alias("_row"), part.alias(_PART), F.lit(side).alias("_side"))
+
+    both = short(expected, 1).unionByName(short(found, -1))
     suspects = both.join(differing, both[first].eqNullSafe(differing["_first"]) & (both[_PART] == differing["_in"]),
                          "left_semi")
-    surplus = suspects.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.sum("_side").alias("_surplus"))
+    surplus = suspects.groupBy(*group, "_row").agg(F.sum("_side").alias("_surplus"))
     return (surplus.filter("_surplus <> 0").groupBy(*group)
             .agg(F.sum(F.greatest("_surplus", F.lit(0))).alias("lost"),
                  F.sum(F.greatest(-F.col("_surplus"), F.lit(0))).alias("extra")))

@@ -1,6 +1,7 @@
 """Row-level differences between two copies of a table, on small rows made up here."""
 
 import math
+import re
 
 from feederline.operators.compare import row_differences
 
@@ -20,3 +21,11 @@ def test_lost_doubled_and_altered_rows_are_named(spark):
     assert {(r.id, r.extra, r.lost) for r in exchanged} == differences
     assert row_differences(expected, expected.repartition(2), ["day"]).isEmpty()
     assert row_differences(expected.limit(0), stored, ["day"]).selectExpr("sum(extra)").first()[0] == len(found)
+
+
+def test_many_faults_shuffle_no_whole_rows(spark):
+    rows = spark.range(400).selectExpr("1 AS day", "id", "repeat('long text ', 50) AS note", "id % 7 AS mw")
+    found = row_differences(rows, rows.withColumn("mw", rows.mw + 1), ["day", "id"])
+    assert found.selectExpr("sum(lost)", "sum(extra)").first() == (400, 400)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in re.findall("(?:Join|Aggregate).*", plan) if "note" in line]
