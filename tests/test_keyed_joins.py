@@ -51,3 +51,11 @@ def test_similar_keys_equal_all_pairs_compared(spark):
     expected = [(u, a, b, edits(a.strip(" \t").upper(), b.strip(" \t").upper()))
                 for u, a in left for v, b in right if u == v and a is not None and b is not None]
     assert sorted(map(tuple, found.collect())) == sorted(row for row in expected if row[3] <= 2)
+
+
+def test_similar_keys_are_never_broadcast(spark):
+    """A key has many patterns, which the driver could not hold for a large table."""
+    keys = spark.createDataFrame([("1", "KTL-0001680")], "utility string, asked string")
+    found = keys_within_two_edits(keys, keys.withColumnRenamed("asked", "known"), "utility", "asked", "known")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("1", "KTL-0001680", "KTL-0001680", 0)]
