@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from feederline.sources.storage import materialize, new_run_folder
+
 
 def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """Every column as text, with empty text counted as NULL."""
@@ -29,26 +31,28 @@ def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
 def column_mismatches(source: DataFrame, loaded: DataFrame, columns: list[str]) -> DataFrame:
     """(column, mismatches): how far the loaded rows are from being the source's.
 
-    Values are counted per (column, value) on both sides - an aggregate
-    that combines map-side - and a column's mismatches are the values that
-    either side has more often.  Whole rows are counted in the same way by
-    their hash, and a row that only one side has adds one to every column,
-    so swapped values show too.  Zero means exactly the source's rows.
+    Whole rows are first counted on both sides by their hash.  Rows that both
+    sides have equally often cancel out in every column; in the others,
+    values are counted per (column, value), and a column's mismatches are
+    the values that either side has more often.  A row that only one side
+    has adds one to every column, so swapped values show too.  Zero means
+    exactly the source's rows.
     """
-    def counted(df: DataFrame, name: str) -> DataFrame:
-        long = _as_text(df, columns).unpivot([], columns, "column", "value")
-        return (long.groupBy("column", F.col("value").isNull().alias("is_null"),
-                             F.coalesce("value", F.lit("")).alias("value"))
-                .agg(F.count(F.lit(1)).alias(name)))
-
-    both = counted(source, "expected").join(counted(loaded, "found"), ["column", "is_null", "value"], "full")
-    apart = F.abs(F.coalesce("expected", F.lit(0)) - F.coalesce("found", F.lit(0)))
-    per_column = both.groupBy("column").agg(F.sum(apart).cast("bigint").alias("mismatches"))
-    whole = [_as_text(df, columns).groupBy(F.xxhash64(*[F.struct(c) for c in columns], *[F.col(c).isNull() for c in columns])
-                                           .alias("row")).agg(F.count(F.lit(1)).alias(name))
-             for df, name in ((source, "expected"), (loaded, "found"))]
-    rows = whole[0].join(whole[1], "row", "full").agg(F.coalesce(F.sum(apart), F.lit(0))).first()[0]
-    names = source.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    spark = source.sparkSession
+    def rows_of(df: DataFrame, side: int) -> DataFrame:
+        row = F.xxhash64(*[F.struct(c) for c in columns], *[F.col(c).isNull() for c in columns])
+        return _as_text(df, columns).withColumns({"_row": row, "_side": F.lit(side)})
+
+    both = rows_of(source, 1).unionByName(rows_of(loaded, -1))
+    path = new_run_folder(spark, "differing-rows")
+    materialize(both.groupBy("_row").agg(F.sum("_side").alias("surplus")).filter("surplus <> 0"), path)
+    differing = spark.read.schema("_row long, surplus long").parquet(path)
+    rows = differing.agg(F.coalesce(F.sum(F.abs("surplus")), F.lit(0))).first()[0]
+
+    values = both.join(differing, "_row", "left_semi").unpivot(["_side"], columns, "column", "value")
+    per_value = values.groupBy("column", "value").agg(F.abs(F.sum("_side")).alias("apart"))
+    per_column = per_value.groupBy("column").agg(F.sum("apart").alias("mismatches"))
+    names = spark.createDataFrame([(c,) for c in columns], "column string")
     return names.join(per_column, "column", "left").select(
         "column", (F.coalesce("mismatches", F.lit(0)) + rows).cast("bigint").alias("mismatches"))
 
