@@ -3,6 +3,7 @@
 import datetime as dt
 
 from feederline.plans.deliveries import column_mismatches
+from feederline.sources import csv_deliveries
 from feederline.sources.csv_deliveries import list_files, read_csv_deliveries
 from feederline.streaming.ingest import ingest_feed, read_bronze
 from feederline.streaming.layout import StoreLayout
@@ -28,6 +29,17 @@ def test_swapped_values_and_double_loads_are_mismatches(spark):
     assert mismatches((None, 3), ("y", 2), ("x", 1)) == {"a": 0, "b": 0}
     assert min(mismatches(("x", 2), ("y", 1), (None, 3)).values()) > 0
     assert min(mismatches(*[("x", 1), ("y", 2), (None, 3)] * 2).values()) > 0
+    assert mismatches(("x", 1), ("y", 5), (None, 3)) == {"a": 2, "b": 4}
+
+
+def test_types_are_inferred_from_the_files_that_have_the_column(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("id\n7\n")
+    (tmp_path / "b.csv").write_text("id,extra\n8,4\n")
+    read = []
+    monkeypatch.setattr(csv_deliveries, "infer_types", lambda df, columns: read.extend(df.inputFiles()) or {"extra": "INT"})
+    loaded = read_csv_deliveries(spark, list_files(spark, str(tmp_path)), {"id": "STRING"})
+    assert sorted(map(tuple, loaded.collect()), key=str) == [("7", None), ("8", 4)]
+    assert [name.rpartition("/")[2] for name in read] == ["b.csv"]
 
 
 def test_csv_stream_binds_names_and_sets_broken_files_aside(spark, tmp_path):
