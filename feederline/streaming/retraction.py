@@ -68,8 +68,8 @@ def retract(spark: SparkSession, layout: StoreLayout, utility_id: str, day: _dt.
         store = silver_store(spark, layout, kind)
         store.replace(ids, latest_per_key(accepted, PROJECT_KEYS, store.order))
         changed = ids if changed is None else changed.unionByName(ids).distinct()
-    silver = [silver_projects(spark, layout, kind).join(changed, PROJECT_KEYS, "left_semi") for kind in KINDS]
-    gold_der_store(spark, layout).replace(changed, gold_circuit_der_df(*silver, now))
+    silver = [silver_projects(spark, layout, kind) for kind in KINDS]
+    gold_der_store(spark, layout).replace(changed, gold_circuit_der_df(*silver, now, changed))
     return refresh_gold_circuit(spark, layout, now)
 
 
