@@ -1,6 +1,7 @@
 """CSV deliveries with changing headers; all files are made up."""
 
 import datetime as dt
+import gzip
 
 from feederline.plans.deliveries import column_mismatches
 from feederline.sources import csv_deliveries
@@ -64,3 +65,15 @@ def test_csv_stream_binds_names_and_sets_broken_files_aside(spark, tmp_path):
     assert load() == load() == expected
     stored = spark.read.option("mergeSchema", "true").parquet(layout.bronze("u2_circuits"))
     assert [r.remark for r in stored.filter("remark is not null").collect()] == ["new"]
+
+
+def test_compressed_files_are_deliveries_too(spark, tmp_path):
+    """Deliveries made up for the test, one of them compressed."""
+    layout, landing = StoreLayout(str(tmp_path / "store")), tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.csv").write_text("Master_CDF,feeder_max_hc\n007_01,1.5\n")
+    (landing / "b.csv.gz").write_bytes(gzip.compress(b"feeder_max_hc,Master_CDF\n2.5,008_01\n"))
+    loaded = read_csv_deliveries(spark, list_files(spark, str(landing)), {"feeder_max_hc": "DOUBLE", "Master_CDF": "STRING"})
+    ingest_feed(spark, "u2_circuits", str(landing), layout, fmt="csv")
+    for rows in (loaded, read_bronze(spark, layout, "u2_circuits")):
+        assert sorted(map(tuple, rows.select("Master_CDF", "feeder_max_hc").collect())) == [("007_01", 1.5), ("008_01", 2.5)]
