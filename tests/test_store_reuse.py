@@ -5,11 +5,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feederline.operators.dedup import descending
-from feederline.operators.upsert import KeyedSnapshotTable
+from feederline.operators.upsert import KeyedSnapshotTable, merge_latest
 from feederline.plans import analytics
 from feederline.plans.gold import gold_circuit_from_counts
 from feederline.plans.circuits import CIRCUIT_COLUMNS
 from feederline.sources.feeds import FEEDS
+from feederline.sources.storage import OPEN_FILES, unsorted_writes
 from feederline.streaming import projects, refresh
 from feederline.streaming.layout import StoreLayout
 from feederline.streaming.operators import upsert_stream
@@ -118,6 +119,22 @@ def test_a_small_batch_leaves_the_files_of_other_keys_alone(spark, tmp_path):
     assert not [p for p in (tmp_path / "table").iterdir() if p.name.startswith("_staged")]
 
 
+def test_a_merge_shuffles_rows_once(spark):
+    current, changes = (spark.range(n).selectExpr("id as k", f"{n} as n") for n in (9, 5))
+    for order in (descending(["n"]), []):
+        merged = merge_latest(current, changes, ["k"], order)
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert {(r.k, r.n) for r in merged.collect()} == {(k, 9 if order or k > 4 else 5) for k in range(9)}
+
+
+def test_unsorted_writes_give_the_setting_back(spark, tmp_path):
+    before = spark.conf.get(OPEN_FILES)
+    with unsorted_writes(spark):
+        assert int(spark.conf.get(OPEN_FILES)) > 0
+        spark.range(9).selectExpr("id", "id % 3 as part").write.partitionBy("part").parquet(f"{tmp_path}/rows")
+    assert spark.conf.get(OPEN_FILES) == before and spark.read.parquet(f"{tmp_path}/rows").count() == 9
+
+
 def test_expired_versions_leave_the_kept_ones_readable(spark, tmp_path):
     table = KeyedSnapshotTable(spark, f"{tmp_path}/table", ["k"], descending(["n"]))
     for n in range(5):
