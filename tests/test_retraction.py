@@ -9,7 +9,7 @@ from feederline.streaming.projects import gold_der_store, silver_projects
 from feederline.streaming.refresh_sql import RETRACT_DELIVERY_SQL
 
 from tests.conftest import assert_matches_sql
-from tests.test_store_reuse import deliver
+from tests.test_store_reuse import deliver, files_of
 
 FIRST, SECOND = dt.date(2030, 1, 1), dt.date(2030, 2, 1)
 
@@ -54,5 +54,27 @@ def test_retraction_and_reload(spark, tmp_path):
     assert published() == after
 
 
+def test_an_older_delivery_leaves_later_rows_as_stored(spark, tmp_path):
+    layout, third = StoreLayout(f"{tmp_path}/store"), dt.date(2030, 3, 1)
+
+    def load(day, *what):
+        rows = _delivery(day, *what)
+        refresh.run_refresh(spark, {name: deliver(spark, tmp_path, name, day, *rows[name]) for name in FEEDS}, layout)
+
+    def capacity_of_a():
+        return refresh.gold_circuit_store(spark, layout).read().filter("circuit_id = 'a'").first().max_hosting_capacity_mw
+
+    load(FIRST, 5.0, "b")
+    load(SECOND, 7.0, "b")
+    load(third, 9.0, "b")
+    tables = [tmp_path / "store" / "silver" / name for name in ("circuits_current", "install_der")]
+    before = [files_of(table) for table in tables]
+    retraction.retract(spark, layout, "1", SECOND)
+    assert [files_of(table) for table in tables] == before and capacity_of_a() == 9.0
+    # The version of the retracted delivery does not come back.
+    retraction.retract(spark, layout, "1", third)
+    assert capacity_of_a() == 5.0
+
+
 def test_retraction_equals_never_loading(spark, small_root):
     assert_matches_sql(retraction.retract_delivery(spark, small_root), small_root, RETRACT_DELIVERY_SQL)
